@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import decimal
 import math
 
 import pandas as pd
@@ -12,6 +13,8 @@ def _norm_value(v):
         return None
     if isinstance(v, (int, float, pd.Timestamp)) and pd.isna(v):
         return None
+    if isinstance(v, decimal.Decimal):
+        v = float(v)
     if isinstance(v, float):
         if math.isnan(v):
             return None
