@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlens.operators.aggregates import top_value
 from wardlens.operators.combine import LIVE
 
 DEFAULT_CENTROID = (34.0522, -118.2437)
@@ -32,19 +31,31 @@ def geocode_areas(areas: DataFrame, gazetteer: DataFrame, default=DEFAULT_CENTRO
     )
 
 
-def heatmap_cells(filtered: DataFrame, gazetteer: DataFrame, precision: int = 3) -> DataFrame:
-    """Per exact area: incident and live counts, commonest category and rounded centroid."""
-    counts = filtered.groupBy("area").agg(
-        F.count(F.lit(1)).alias("incident_count"),
-        F.count_if(F.col("source") == F.lit(LIVE)).alias("live_count"))
-    top = top_value(filtered, "area", "category", "top_category", "_top_n").drop("_top_n")
-    cells = counts.join(top, "area", "left")
-    located = geocode_areas(cells, gazetteer)
+def cell_counts(filtered: DataFrame) -> DataFrame:
+    """Partial counts per (area, category): rows and live rows. Small, and summable across sources."""
+    return filtered.groupBy("area", "category").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("source") == F.lit(LIVE)).alias("live_n"))
+
+
+def cells_from_counts(counts: DataFrame, gazetteer: DataFrame, precision: int = 3) -> DataFrame:
+    """Cells from (area, category, n, live_n) rows, which may repeat a key (they are summed)."""
+    counts = counts.groupBy("area", "category").agg(F.sum("n").alias("n"), F.sum("live_n").alias("live_n"))
+    per_area = counts.groupBy("area").agg(
+        F.sum("n").cast("long").alias("incident_count"), F.sum("live_n").cast("long").alias("live_count"),
+        F.min_by(F.col("category"), F.when(F.col("category").isNotNull(),
+                                           F.struct((-F.col("n")).alias("k"), F.col("category").alias("c"))))
+        .alias("top_category"))
+    located = geocode_areas(per_area.where(F.col("incident_count") > 0), gazetteer)
     return located.select(
         "area", "incident_count", "live_count", "top_category",
         F.round("lat", precision).alias("lat"), F.round("lng", precision).alias("lng"))
 
 
+def heatmap_cells(filtered: DataFrame, gazetteer: DataFrame, precision: int = 3) -> DataFrame:
+    """Per exact area: incident and live counts, commonest category and rounded centroid."""
+    return cells_from_counts(cell_counts(filtered), gazetteer, precision)
+
+
 def tier_quantiles(cells: DataFrame) -> DataFrame:
     return cells.agg(
         F.percentile(F.col("incident_count").cast("double"), F.lit(0.33)).alias("p33"),

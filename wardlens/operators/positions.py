@@ -31,3 +31,20 @@ def with_positions(df: DataFrame, order: list[Column], position_col: str = "posi
     if total_col:
         cols.append(F.col("_total").alias(total_col))
     return tagged.join(F.broadcast(offsets), "_pid").select(*cols)
+
+
+def with_running_sum(df: DataFrame, order: list[Column], value: str, out: str) -> DataFrame:
+    """``df`` plus ``out``, the sum of ``value`` over all rows strictly before each row in ``order``.
+
+    Same layout trick as :func:`with_positions`: per-partition totals become
+    broadcast offsets and each partition finishes its own running sum."""
+    tagged = df.orderBy(*order).select("*", F.spark_partition_id().alias("_pid"),
+                                       F.monotonically_increasing_id().alias("_mid"))
+    tagged = tagged.checkpoint(eager=True)
+    sums = tagged.groupBy("_pid").agg(F.sum(value).alias("_s"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select("_pid", F.coalesce(F.sum("_s").over(before), F.lit(0)).alias("_off"))
+    within = Window.partitionBy("_pid").orderBy("_mid").rowsBetween(Window.unboundedPreceding, -1)
+    return tagged.join(F.broadcast(offsets), "_pid").select(
+        *[F.col(c) for c in df.columns],
+        (F.col("_off") + F.coalesce(F.sum(value).over(within), F.lit(0))).alias(out))
