@@ -139,3 +139,11 @@ def dashboard_summary_job(spark: SparkSession, data_dir: str, filters: dict | No
 
     metrics = read_metrics(spark, metrics_path) if metrics_path else None
     return dashboard.dashboard_summary(_filtered(spark, data_dir, filters), metrics=metrics)
+
+
+def severity_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Severity weight of every distinct category of the clean incidents."""
+    from wardlens.functions.severity import severity
+
+    cats = clean_canonical(spark, data_dir).select("category").distinct()
+    return cats.select("category", severity("category").alias("severity"))

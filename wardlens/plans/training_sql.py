@@ -128,3 +128,6 @@ FROM f WHERE t > 0"""
 EXPORT_AGGREGATES_SQL = "WITH " + BASE_CTE + """
 SELECT area AS Area_Name, year AS Crime_Year, month AS Crime_Month, count(*) AS Crime_Count
 FROM train WHERE year IS NOT NULL GROUP BY area, year, month"""
+
+SEVERITY_SCORE_SQL = "WITH " + CLEAN_CTE + " SELECT category, " + _SEVERITY.format(col="category") + \
+    " AS severity FROM (SELECT DISTINCT category FROM clean)"
