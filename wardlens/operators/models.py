@@ -79,14 +79,23 @@ def candidates(space=SEARCH_SPACE, per_family: int = 4, seed: int = SEED) -> lis
     return out
 
 
+INPUT_PREFIX = "_in_"
+
+
 def assembler() -> VectorAssembler:
-    return VectorAssembler(inputCols=list(FEATURES), outputCol="features", handleInvalid="keep")
+    return VectorAssembler(inputCols=[INPUT_PREFIX + c for c in FEATURES], outputCol="features",
+                           handleInvalid="keep")
 
 
 def model_input(df: DataFrame) -> DataFrame:
-    """Feature columns as doubles, a missing value (a year not filed) as 0."""
-    return df.select(*[c for c in df.columns if c not in FEATURES],
-                     *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in FEATURES])
+    """``df`` plus the model's inputs: each feature as a double, a missing value (a year not filed) as 0.
+    The original columns keep their types."""
+    return df.select("*", *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(INPUT_PREFIX + c)
+                            for c in FEATURES])
+
+
+def _drop_inputs(df: DataFrame) -> DataFrame:
+    return df.drop(*[INPUT_PREFIX + c for c in FEATURES])
 
 
 def class_weights(train: DataFrame) -> DataFrame:
@@ -113,8 +122,8 @@ def fit_classifier(train: DataFrame, candidate: Candidate) -> PipelineModel:
 
 def probability_of_one(model: PipelineModel, rows: DataFrame) -> DataFrame:
     scored = model.transform(model_input(rows))
-    return scored.withColumn("probability_1", vector_to_array(F.col("probability")).getItem(1)) \
-        .drop("features", "rawPrediction", "probability", "prediction")
+    return _drop_inputs(scored.withColumn("probability_1", vector_to_array(F.col("probability")).getItem(1))
+                        .drop("features", "rawPrediction", "probability", "prediction"))
 
 
 # ---- evaluation -------------------------------------------------------------------------------
@@ -254,7 +263,8 @@ def fit_regressor(train: DataFrame, boosted: bool = True) -> PipelineModel:
 
 
 def predict_risk(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    return model.transform(model_input(rows)).withColumnRenamed("prediction", "predicted_risk").drop("features")
+    return _drop_inputs(model.transform(model_input(rows)).withColumnRenamed("prediction", "predicted_risk")
+                        .drop("features"))
 
 
 def feature_importances(model: PipelineModel) -> list[tuple[str, float]]:
