@@ -79,9 +79,14 @@ class IngestResult:
     removed_repeats: DataFrame
 
 
-def ingest_incidents(raw: DataFrame) -> IngestResult:
-    """Deduplicate raw export rows, clean and enrich them, and split off the quarantine."""
+def ingest_incidents(raw: DataFrame, materialise: bool = False) -> IngestResult:
+    """Deduplicate raw export rows, clean and enrich them, and split off the quarantine.
+
+    With ``materialise`` the distinct rows are checkpointed once, for callers that
+    write several of the outputs."""
     counted = dedupe_with_counts(raw)
+    if materialise:
+        counted = counted.checkpoint()
     canonical = to_canonical(counted.drop("_copies"))
     filled = fill_and_trim(canonical).withColumn("reason", quarantine_reason())
     clean = enrich(filled.where(F.col("reason").isNull()).drop("reason")).select(*CLEAN_INCIDENTS.fieldNames())

@@ -16,9 +16,17 @@ EXAMPLE_FILTERS = {"area": "northgate", "crime_type": "theft|robbery",
                    "date_from": "2020-01-01", "date_to": "2023-12-31"}
 
 
-def combined_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+def combined_incidents(spark: SparkSession, data_dir: str, date_from=None, date_to=None) -> DataFrame:
+    """Historical plus live incidents. Date bounds, when given, are also applied to the export's raw
+    ``yyyy-MM-dd`` text so the parquet reader can skip row groups; only that form parses to a date,
+    and it sorts like the dates it names, so the extra test drops nothing the date test keeps."""
     cases = read_table(spark, data_dir, "crime_cases", missing_ok=True)
-    return combine.combine_sources(read_incidents(spark, data_dir), cases)
+    raw = read_table(spark, data_dir, "incident_reports")
+    if date_from:
+        raw = raw.where(F.col("incident_date") >= F.lit(str(date_from)[:10]))
+    if date_to:
+        raw = raw.where(F.col("incident_date") <= F.lit(str(date_to)[:10]))
+    return combine.combine_sources(to_canonical(raw), cases)
 
 
 def clean_canonical(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,8 +61,7 @@ def clean_incidents_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_incidents_job(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
-    filters = filters or EXAMPLE_FILTERS
-    return combine.filter_incidents(combined_incidents(spark, data_dir), **filters)
+    return _filtered(spark, data_dir, filters or EXAMPLE_FILTERS)
 
 
 def incident_hour_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +95,9 @@ def geocode_areas_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _filtered(spark: SparkSession, data_dir: str, filters: dict | None) -> DataFrame:
-    return combine.filter_incidents(combined_incidents(spark, data_dir), **(filters or {}))
+    filters = filters or {}
+    combined = combined_incidents(spark, data_dir, filters.get("date_from"), filters.get("date_to"))
+    return combine.filter_incidents(combined, **filters)
 
 
 def heatmap_cells_job(spark: SparkSession, data_dir: str, filters: dict | None = None) -> DataFrame:
@@ -112,7 +121,7 @@ def dashboard_kpis_job(spark: SparkSession, data_dir: str, filters: dict | None
 
 def filter_facets_job(spark: SparkSession, data_dir: str, filters: dict | None = None) -> DataFrame:
     combined = combined_incidents(spark, data_dir)
-    filtered = combine.filter_incidents(combined, **(filters if filters is not None else EXAMPLE_FILTERS))
+    filtered = _filtered(spark, data_dir, filters if filters is not None else EXAMPLE_FILTERS)
     return dashboard.filter_facets(combined, filtered)
 
 

@@ -16,7 +16,8 @@ TEST_SIZE = 0.2
 def ingest(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Write the training-ready incident table and its quarantine under ``out_dir``, replacing
     earlier output, and return the written clean table. The removed-repeat count is written too."""
-    result = cleaning.ingest_incidents(read_table(spark, data_dir, "incident_reports"))
+    # The distinct rows feed three outputs: materialise them once instead of re-reading and regrouping thrice.
+    result = cleaning.ingest_incidents(read_table(spark, data_dir, "incident_reports"), materialise=True)
     result.clean.write.mode("overwrite").parquet(f"{out_dir}/clean")
     result.quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     result.removed_repeats.write.mode("overwrite").parquet(f"{out_dir}/removed_repeats")
