@@ -113,6 +113,9 @@ def dashboard_summary(filtered: DataFrame, metrics: DataFrame | None = None,
         F.count_if(F.col("source") == F.lit(LIVE)).alias("live"),
         F.grouping_id().alias("gid"),
     )
+    # The grouped result is one row per area, month and category. Fixing it once keeps every section
+    # reading it rather than letting each section's filter reach back into its own scan of the incidents.
+    grouped = grouped.checkpoint()
     # grouping_id bits (area, ym, category): area set -> 0b011, ym set -> 0b101, category set -> 0b110.
     by_area = grouped.where(F.col("gid") == 3).select("area", "n", "live")
     by_month = grouped.where((F.col("gid") == 5) & F.col("ym").isNotNull()).select(

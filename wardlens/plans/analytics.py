@@ -105,13 +105,15 @@ def heatmap_cells_job(spark: SparkSession, data_dir: str, filters: dict | None =
 
 
 def heatmap_tiers_job(spark: SparkSession, data_dir: str, filters: dict | None = None) -> DataFrame:
-    return hotspots.heatmap_tiers(heatmap_cells_job(spark, data_dir, filters))
+    # Cells are one row per area and feed both the quantiles and the rows: fix them once.
+    return hotspots.heatmap_tiers(heatmap_cells_job(spark, data_dir, filters).checkpoint())
 
 
 def heatmap_refresh_job(spark: SparkSession, data_dir: str, filters: dict | None = None,
                         max_points: int = 12000) -> DataFrame:
     """Map points per area with tier, intensity, counts and commonest category."""
-    cells = heatmap_cells_job(spark, data_dir, filters)
+    # Cells are one row per area and feed the quantiles, the points and the thinning: fix them once.
+    cells = heatmap_cells_job(spark, data_dir, filters).checkpoint()
     return hotspots.heatmap_points(hotspots.with_tiers(cells), max_points=max_points)
 
 
