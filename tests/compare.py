@@ -55,7 +55,7 @@ def assert_same_rows(spark_df, con, sql: str, tol: float = 1e-6):
     right = duck_rows(con, sql)
     assert list(left.columns) == list(right.columns), (list(left.columns), list(right.columns))
     lrows, rrows = _rows(left, left.columns), _rows(right, right.columns)
-    assert len(lrows) == len(rrows), f"{len(lrows)} rows from Spark, {len(rrows)} from the reference SQL"
+    assert len(lrows) == len(rrows), f"{len(lrows)} rows from Spark, {len(rrows)} from the expected-result SQL"
     for a, b in zip(lrows, rrows):
         for x, y in zip(a, b):
             if isinstance(x, float) and isinstance(y, (float, int)):

@@ -1,4 +1,4 @@
-"""Analytics jobs against their reference SQL, on the regular and the odd data."""
+"""Analytics jobs against their expected-result SQL, on the regular and the odd data."""
 
 import pytest
 
@@ -33,10 +33,10 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf_dir, duck, job, sql):
+def test_matches_expected_sql(spark, sf_dir, duck, job, sql):
     assert_same_rows(job(spark, sf_dir), duck, sql)
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql_on_odd_rows(spark, odd_dir, duck_odd, job, sql):
+def test_matches_expected_sql_on_odd_rows(spark, odd_dir, duck_odd, job, sql):
     assert_same_rows(job(spark, odd_dir), duck_odd, sql)

@@ -24,7 +24,8 @@ def _pd(spark, d, name):
 @pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
 def test_case_batch_matches_replay(spark, request, folder):
     d = request.getfixturevalue(folder)
-    r = lambda n: read_table(spark, d, n)
+    def r(name):
+        return read_table(spark, d, name)
     batch = tables.apply_case_changes(r("crime_cases"), r("case_details"), r("case_changes"), r("portal_users"),
                                       key(), r("audit_log"))
     got = batch.cases.toPandas().sort_values("case_id").reset_index(drop=True)

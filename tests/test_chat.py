@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from tests import chat_reference as ref
+from tests import chat_statements as ref
 from wardlens.operators import text
 from wardlens.plans import chat
 from wardlens.sources.tables import read_table

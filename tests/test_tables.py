@@ -1,4 +1,4 @@
-"""Table and access jobs against their reference SQL, and the ordered batch jobs against a row-by-row replay."""
+"""Table and access jobs against their expected-result SQL, and the ordered batch jobs against a row-by-row replay."""
 
 import pytest
 
@@ -22,10 +22,10 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf_dir, duck, job, sql):
+def test_matches_expected_sql(spark, sf_dir, duck, job, sql):
     assert_same_rows(job(spark, sf_dir), duck, sql)
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql_on_odd_rows(spark, odd_dir, duck_odd, job, sql):
+def test_matches_expected_sql_on_odd_rows(spark, odd_dir, duck_odd, job, sql):
     assert_same_rows(job(spark, odd_dir), duck_odd, sql)

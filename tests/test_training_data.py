@@ -1,4 +1,4 @@
-"""Training-data jobs against their reference SQL, plus the properties the split and labels must keep."""
+"""Training-data jobs against their expected-result SQL, plus the properties the split and labels must keep."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -26,12 +26,12 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf_dir, duck, job, sql):
+def test_matches_expected_sql(spark, sf_dir, duck, job, sql):
     assert_same_rows(job(spark, sf_dir), duck, sql)
 
 
 @pytest.mark.parametrize("job,sql", CASES[:6], ids=[c[0].__name__ for c in CASES[:6]])
-def test_matches_reference_sql_on_odd_rows(spark, odd_dir, duck_odd, job, sql):
+def test_matches_expected_sql_on_odd_rows(spark, odd_dir, duck_odd, job, sql):
     assert_same_rows(job(spark, odd_dir), duck_odd, sql)
 
 

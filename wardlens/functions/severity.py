@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Keyword weights searched as substrings of the lower-cased category (same values as the source project).
+# Keyword weights, searched as substrings of the lower-cased category; the largest found wins.
 SEVERITY_WEIGHTS = (
     ("theft", 0.35), ("stolen", 0.35), ("shoplifting", 0.4), ("vandalism", 0.45), ("burglary", 0.5),
     ("fraud", 0.55), ("harassment", 0.6), ("stalking", 0.65), ("narcotic", 0.7), ("assault", 0.75),

@@ -158,7 +158,8 @@ def classification_report(scored: DataFrame, label: str = "label", predicted: st
         return F.struct(F.lit(name).alias("class"), p.alias("precision"), r.alias("recall"), f.alias("f1"),
                         s.cast("long").alias("support"))
     pc, rc, fc, sc0, sc1 = F.col("p0"), F.col("r0"), F.col("f1_0"), F.col("s0"), F.col("s1")
-    wavg = lambda a, b: _ratio(a * sc0 + b * sc1, F.col("n"))
+    def wavg(a, b):
+        return _ratio(a * sc0 + b * sc1, F.col("n"))
     rows = F.array(
         row("Not Likely", pc, rc, fc, sc0), row("Likely", F.col("p1"), F.col("r1"), F.col("f1_1"), sc1),
         row("macro avg", (pc + F.col("p1")) / 2, (rc + F.col("r1")) / 2, (fc + F.col("f1_1")) / 2, F.col("n")),

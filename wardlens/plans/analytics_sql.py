@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the analytics jobs, used by the tests.
+"""Expected-result SQL (DuckDB dialect) for the analytics jobs, used by the tests.
 
 Each constant states what one job returns, over views named after the
 portal's tables. Shared pieces are kept as fragments so every statement reads

@@ -12,7 +12,7 @@ from wardlens.operators import features, text
 from wardlens.plans.training import training_base
 from wardlens.sources.tables import read_table
 
-# Reference instants for messages that name no hour or month (the portal would use the clock).
+# Fixed instants for messages that name no hour or month, so results do not depend on the clock.
 EXAMPLE_HOUR_AS_OF = dt.datetime(2025, 3, 1, 15, 0)
 EXAMPLE_MONTH_AS_OF = dt.datetime(2025, 3, 1, 0, 0)
 

@@ -34,7 +34,7 @@ STAT_NAMES = ("encoders", "slots", "threshold", "area_frequency", "reference_yea
 class LoadedStatistics(feat.FittedStatistics):
     """Fitted statistics read back from a bundle instead of refitted."""
 
-    def __init__(self, frames: dict[str, DataFrame]):  # noqa: D107 - plain attribute holder
+    def __init__(self, frames: dict[str, DataFrame]):
         for name in STAT_NAMES:
             setattr(self, name, frames[name])
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the table and access jobs, used by the tests."""
+"""Expected-result SQL (DuckDB dialect) for the table and access jobs, used by the tests."""
 
 from wardlens.plans.analytics_sql import _strip
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the training-data jobs, used by the tests."""
+"""Expected-result SQL (DuckDB dialect) for the training-data jobs, used by the tests."""
 
 from wardlens.functions.severity import SEVERITY_WEIGHTS
 from wardlens.plans.analytics_sql import CLEAN_CTE
