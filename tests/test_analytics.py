@@ -32,11 +32,29 @@ CASES = [
 ]
 
 
+def _no_model(job):
+    """Without a saved metrics record the summary holds only the four sections the SQL states."""
+    if job is A.dashboard_summary_job:
+        return lambda spark, d: A.dashboard_summary_job(spark, d, with_model=False)
+    return job
+
+
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_expected_sql(spark, sf_dir, duck, job, sql):
-    assert_same_rows(job(spark, sf_dir), duck, sql)
+    assert_same_rows(_no_model(job)(spark, sf_dir), duck, sql)
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_expected_sql_on_odd_rows(spark, odd_dir, duck_odd, job, sql):
-    assert_same_rows(job(spark, odd_dir), duck_odd, sql)
+    assert_same_rows(_no_model(job)(spark, odd_dir), duck_odd, sql)
+
+
+def test_dashboard_adds_model_scores_when_a_record_exists(spark, sf_dir, scratch):
+    import json
+
+    # A made-up metrics record for the test.
+    record = {"accuracy": 0.9108, "precision": 0.8351, "recall": 0.8929, "f1": 0.863, "roc_auc": 0.9734}
+    spark.createDataFrame([(json.dumps(record),)], "value string").write.text(f"{scratch}/metrics")
+    rows = A.dashboard_summary_job(spark, sf_dir, metrics_path=f"{scratch}/metrics").where("section = 'model'")
+    got = {r.label: r.value for r in rows.collect()}
+    assert got == {"accuracy": 91.1, "precision": 83.5, "recall": 89.3, "f1": 86.3, "roc_auc": 97.3}

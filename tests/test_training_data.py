@@ -71,3 +71,13 @@ def test_fold_bounds_for_ten_rows(spark):
     got = {(r.fold, r.role): (r.first_position, r.last_position) for r in splits.time_series_folds(n).collect()}
     assert got[(0, "validate")] == (4, 5) and got[(1, "validate")] == (6, 7) and got[(2, "validate")] == (8, 9)
     assert got[(2, "train")] == (0, 7)
+
+
+@pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
+def test_training_rows_equal_the_train_split(spark, request, folder):
+    d = request.getfixturevalue(folder)
+    clean = J.clean_incidents(spark, d)
+    by_sort = splits.chronological_split(clean).where("split = 'train'").drop("position", "split")
+    by_days = splits.training_rows(clean)
+    assert by_sort.count() == by_days.count()
+    assert by_sort.exceptAll(by_days).count() == 0

@@ -39,11 +39,12 @@ class Candidate:
     def settings(self) -> str:
         return ", ".join(f"{k}={v}" for k, v in self.params)
 
-    def estimator(self, weight_col: str | None = None):
+    def estimator(self, weight_col: str | None = None, max_memory_mb: int = 256):
         p = dict(self.params)
-        # Node-id caching and larger node groups keep deep trees from re-walking every level per pass.
-        common = dict(featuresCol="features", labelCol="label", seed=SEED, cacheNodeIds=True, maxMemoryInMB=512,
-                      checkpointInterval=10)
+        # Node-id caching keeps deep trees from re-walking every level per pass; the node-group memory is a
+        # resource knob only (it changes how many nodes each pass splits, not the trees).
+        common = dict(featuresCol="features", labelCol="label", seed=SEED, cacheNodeIds=True,
+                      maxMemoryInMB=max_memory_mb, checkpointInterval=10)
         if self.family == "random_forest":
             return RandomForestClassifier(numTrees=p["trees"], maxDepth=p["depth"],
                                           minInstancesPerNode=max(1, p["min_split"] // 2),
@@ -111,12 +112,32 @@ def require_two_classes(train: DataFrame) -> None:
         raise ValueError("training labels hold a single class; a likelihood model cannot be fitted")
 
 
+def heap_bytes(spark) -> int | None:
+    """The JVM's maximum heap, or None when it cannot be read."""
+    try:
+        return int(spark.sparkContext._jvm.java.lang.Runtime.getRuntime().maxMemory())
+    except Exception:
+        return None
+
+
+def tree_resources(spark) -> tuple[int, int]:
+    """(concurrent fits, node-group memory in MB) that suit the JVM heap of a local or driver process."""
+    heap = heap_bytes(spark) or 0
+    gb = heap / 2**30
+    if gb < 3:
+        return 1, 128
+    if gb < 8:
+        return 2, 256
+    return 4, 512
+
+
 def fit_classifier(train: DataFrame, candidate: Candidate) -> PipelineModel:
     require_two_classes(train)
     data = model_input(train)
     if candidate.weighted:
         data = data.join(F.broadcast(class_weights(train)), "label")
-    est = candidate.estimator("weight" if candidate.weighted else None)
+    _, memory = tree_resources(train.sparkSession)
+    est = candidate.estimator("weight" if candidate.weighted else None, memory)
     return Pipeline(stages=[assembler(), est]).fit(data)
 
 
@@ -210,12 +231,14 @@ def f1_of_class_one(model: PipelineModel, rows: DataFrame) -> float:
 
 
 def select_model(sample: DataFrame, cands: list[Candidate] | None = None, n_splits: int = 3,
-                 parallelism: int = 4) -> DataFrame:
+                 parallelism: int | None = None) -> DataFrame:
     """Mean class-1 F1 of each candidate over expanding folds; the best (earliest on ties) is selected.
 
     ``sample`` carries ``rank`` (0..n-1 in time order), the features and ``label``.
     Candidate fits are independent Spark jobs and run a few at a time."""
     cands = cands or candidates()
+    if parallelism is None:
+        parallelism, _ = tree_resources(sample.sparkSession)
     n = sample.count()
     t = n // (n_splits + 1)
     if t == 0:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.operators.positions import with_positions
@@ -26,6 +26,30 @@ def chronological_split(clean: DataFrame, test_size: float = 0.2) -> DataFrame:
         "split", F.when(F.col("position") < cut, F.lit("train")).otherwise(F.lit("test"))).drop("_n")
 
 
+def training_rows(clean: DataFrame, test_size: float = 0.2) -> DataFrame:
+    """The rows :func:`chronological_split` marks 'train', without ordering the whole table.
+
+    Rows are counted per day, and a running count over the days (one small row
+    per day) says how many rows of each day train: all of the days before the
+    cut, none after it. Only the one day that straddles the cut is put in
+    order, to find which of its rows come first."""
+    day = F.to_date("incident_ts")
+    counts = clean.groupBy(day.alias("_day")).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    every = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    bounds = counts.select("_day", "_n", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"),
+                           F.floor(F.sum("_n").over(every) * F.lit(1.0 - test_size)).alias("_cut"))
+    take = F.least(F.greatest(F.col("_cut") - F.col("_before"), F.lit(0)), F.col("_n"))
+    bounds = bounds.select("_day", "_n", take.alias("_take")).checkpoint()
+    # One row per day of data: a small, bounded table.
+    tagged = clean.join(F.broadcast(bounds), day == F.col("_day"))
+    whole_days = tagged.where(F.col("_take") == F.col("_n")).select(*clean.columns)
+    edge = tagged.where((F.col("_take") > 0) & (F.col("_take") < F.col("_n")))
+    ranked = with_positions(edge, chronological_order(clean), position_col="_rank")
+    edge_train = ranked.where(F.col("_rank") < F.col("_take")).select(*clean.columns)
+    return whole_days.unionByName(edge_train)
+
+
 def stratified_sample(labelled: DataFrame, size: int = 40000, seed: int = 42) -> DataFrame:
     """Exactly ``size`` rows (all rows when there are fewer) in the labels' proportions.
 
@@ -40,7 +64,6 @@ def stratified_sample(labelled: DataFrame, size: int = 40000, seed: int = 42) ->
         "label", "n_l", "n",
         F.floor(F.lit(size) * F.col("n_l") / F.col("n")).alias("base"),
         (F.lit(size) * F.col("n_l") % F.col("n")).alias("rem"))
-    from pyspark.sql import Window
     leftover = F.lit(size) - F.sum("base").over(Window.partitionBy(F.lit(1)))
     order = Window.partitionBy(F.lit(1)).orderBy(F.desc("rem"), F.asc("label"))
     quotas = shares.select(

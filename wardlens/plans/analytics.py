@@ -144,11 +144,18 @@ def hotspot_share_job(spark: SparkSession, data_dir: str, filters: dict | None =
 
 
 def dashboard_summary_job(spark: SparkSession, data_dir: str, filters: dict | None = None,
-                          metrics_path: str | None = None) -> DataFrame:
-    """The whole dashboard as long-form rows; adds the saved model scores when a metrics record exists."""
+                          metrics_path: str | None = None, with_model: bool = True) -> DataFrame:
+    """The whole dashboard as long-form rows. When a metrics record exists (by default the current bundle
+    of models trained on ``data_dir``), its scores are added as section 'model'."""
     from wardlens.sources.metrics import read_metrics
 
-    metrics = read_metrics(spark, metrics_path) if metrics_path else None
+    metrics = None
+    if with_model:
+        if metrics_path is None:
+            from wardlens.plans.modeling import bundle_root
+
+            metrics_path = f"{bundle_root(spark, data_dir)}/current/metrics"
+        metrics = read_metrics(spark, metrics_path)
     return dashboard.dashboard_summary(_filtered(spark, data_dir, filters), metrics=metrics)
 
 

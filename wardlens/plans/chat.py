@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.text import sanitize_text
 from wardlens.operators import features, text
-from wardlens.plans.training import training_base
+from wardlens.plans.training import train_part
 from wardlens.sources.tables import read_table
 
 # Fixed instants for messages that name no hour or month, so results do not depend on the clock.
@@ -20,8 +20,8 @@ EXAMPLE_MONTH_AS_OF = dt.datetime(2025, 3, 1, 0, 0)
 def fitted_lexicons(spark: SparkSession, data_dir: str, base: DataFrame | None = None):
     """(known areas, incident classes, aliases): fitted area and category values of the training
     part and the alias table, each a bounded dimension."""
-    base = base if base is not None else training_base(spark, data_dir)
-    enc = features.encode_categories(features.train_rows(base))
+    train = features.train_rows(base) if base is not None else train_part(spark, data_dir)
+    enc = features.encode_categories(train)
     rows = text.bounded_values(enc, ["kind", "value"], limit=2 * text.MAX_LEXICON)
     areas = [r.value for r in rows if r.kind == "area"]
     classes = [r.value for r in rows if r.kind == "category"]

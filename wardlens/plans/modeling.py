@@ -19,7 +19,7 @@ from wardlens.functions.severity import severity
 from wardlens.operators import features as feat
 from wardlens.operators import models, risk, splits
 from wardlens.operators.positions import with_positions
-from wardlens.plans.training import clean_incidents, export_aggregates, feature_table, training_base
+from wardlens.plans.training import clean_incidents, export_aggregates, feature_table, train_part
 from wardlens.session import work_path
 from wardlens.sources.metrics import metrics_report
 from wardlens.sources.tables import read_table, table_exists
@@ -177,8 +177,7 @@ def case_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def request_features_job(spark: SparkSession, data_dir: str, as_of: dt.datetime = EXAMPLE_AS_OF) -> DataFrame:
-    base = training_base(spark, data_dir)
-    stats = feat.FittedStatistics(feat.train_rows(base))
+    stats = feat.FittedStatistics(train_part(spark, data_dir))
     out = risk.request_features(case_scenarios(spark, data_dir), stats, read_table(spark, data_dir, "area_centroids"),
                                 as_of)
     return out.select("case_id", *feat.FEATURES)
@@ -196,8 +195,7 @@ def score_likelihood_job(spark: SparkSession, data_dir: str, as_of: dt.datetime
 
 
 def area_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    base = training_base(spark, data_dir)
-    stats = feat.FittedStatistics(feat.train_rows(base))
+    stats = feat.FittedStatistics(train_part(spark, data_dir))
     areas = read_table(spark, data_dir, "crime_cases").select("area").distinct()
     return risk.area_profile(areas, stats)
 

@@ -32,6 +32,11 @@ def clean_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_enriched(read_table(spark, data_dir, "incident_reports"))
 
 
+def train_part(spark: SparkSession, data_dir: str, test_size: float = TEST_SIZE) -> DataFrame:
+    """The training rows only, found without ordering the whole table (for fitted statistics)."""
+    return splits.training_rows(clean_incidents(spark, data_dir), test_size)
+
+
 def training_base(spark: SparkSession, data_dir: str, test_size: float = TEST_SIZE) -> DataFrame:
     """Clean incidents with ``position`` and ``split``; the sorted layout is checkpointed once."""
     return splits.chronological_split(clean_incidents(spark, data_dir), test_size)
@@ -42,7 +47,7 @@ def chronological_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def slot_density_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return agg.slot_density(features.train_rows(training_base(spark, data_dir)))
+    return agg.slot_density(train_part(spark, data_dir))
 
 
 def density_label_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,19 +55,17 @@ def density_label_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_categories_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.encode_categories(features.train_rows(training_base(spark, data_dir)))
+    return features.encode_categories(train_part(spark, data_dir))
 
 
 def area_frequency_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    base = training_base(spark, data_dir)
-    fitted = features.fit_area_frequency(features.train_rows(base))
-    return features.area_frequency(base.select("area").distinct(), fitted)
+    fitted = features.fit_area_frequency(train_part(spark, data_dir))
+    return features.area_frequency(clean_incidents(spark, data_dir).select("area").distinct(), fitted)
 
 
 def recency_weight_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    base = training_base(spark, data_dir)
-    ref = features.reference_year(features.train_rows(base))
-    return features.recency_weight(base.select("year").distinct(), ref)
+    ref = features.reference_year(train_part(spark, data_dir))
+    return features.recency_weight(clean_incidents(spark, data_dir).select("year").distinct(), ref)
 
 
 def trend_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +108,8 @@ def stratified_sample_job(spark: SparkSession, data_dir: str, size: int = 40000,
 
 
 def time_series_folds_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    n = features.train_rows(training_base(spark, data_dir)).agg(F.count(F.lit(1)).alias("n"))
+    n = clean_incidents(spark, data_dir).agg(
+        F.floor(F.count(F.lit(1)) * F.lit(1.0 - TEST_SIZE)).cast("long").alias("n"))
     return splits.time_series_folds(n)
 
 
@@ -125,8 +129,7 @@ def export_aggregates(train: DataFrame, out_dir: str) -> tuple[str, str]:
 
 
 def export_aggregates_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    train = features.train_rows(training_base(spark, data_dir))
-    _, monthly_path = export_aggregates(train, work_path(spark, "export_aggregates"))
+    _, monthly_path = export_aggregates(train_part(spark, data_dir), work_path(spark, "export_aggregates"))
     schema = "Area_Name string, Crime_Year int, Crime_Month int, Crime_Count bigint"
     return read_aggregate_csv(spark, monthly_path, schema)
 
