@@ -70,8 +70,9 @@ def test_bundle_round_trip_gives_same_probabilities(spark, sf_dir, scratch):
     small = models.Candidate("random_forest", (("trees", 10), ("depth", 5), ("min_split", 5)))
     clf = models.fit_classifier(train, small)
     bundle = models.Bundle(clf, None, list(feat.FEATURES), {"encoders": stats.encoders}, {"accuracy": 0.5})
-    models.save_bundle(bundle, scratch, "v1")
-    loaded = models.load_bundle(spark, f"{scratch}/versions/v1")
+    saved = models.save_bundle(bundle, scratch, "v1")
+    assert models.current_bundle(spark, scratch).rstrip("/").endswith("versions/v1")
+    loaded = models.load_bundle(spark, saved)
     assert loaded.regressor is None and loaded.features == list(feat.FEATURES)
     a = models.probability_of_one(clf, test).select("position", F.col("probability_1").alias("a"))
     b = models.probability_of_one(loaded.classifier, test).select("position", F.col("probability_1").alias("b"))

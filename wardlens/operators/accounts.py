@@ -29,15 +29,6 @@ def visible_cases(cases: DataFrame, users: DataFrame, viewer_id: int) -> DataFra
         .orderBy(F.desc("case_id"))
 
 
-def visible_cases_for_all(cases: DataFrame, users: DataFrame) -> DataFrame:
-    """(u_id, case_id) for every account: an equi-join on area for area roles plus every case for admins."""
-    area_users = users.where(F.col("role").isin(*AREA_ROLES) & F.col("assigned_area").isNotNull()) \
-        .select("u_id", F.col("assigned_area").alias("area"))
-    by_area = area_users.join(cases.select("case_id", "area"), "area").select("u_id", "case_id")
-    admins = users.where(F.col("role") == F.lit("Admin")).select("u_id")
-    return by_area.unionByName(admins.crossJoin(cases.select("case_id")))
-
-
 def user_directory(users: DataFrame) -> DataFrame:
     """Accounts by id, without lock time or credentials."""
     return users.select("u_id", "username", "role", "assigned_area", "login_attempts", "last_login",

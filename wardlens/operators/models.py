@@ -310,20 +310,30 @@ class Bundle:
     metrics: dict = field(default_factory=dict)
 
 
-def save_bundle(bundle: Bundle, root: str, version: str) -> None:
-    """Write the bundle as ``root/current`` and ``root/versions/<version>``."""
+def save_bundle(bundle: Bundle, root: str, version: str) -> str:
+    """Write the bundle under ``root/versions/<version>`` and return that folder.
+
+    The current bundle is the most recently saved version (:func:`current_bundle`);
+    saving never deletes an earlier version."""
     spark = next(iter(bundle.statistics.values())).sparkSession if bundle.statistics else None
-    for target in (f"{root}/current", f"{root}/versions/{version}"):
-        bundle.classifier.write().overwrite().save(f"{target}/classifier")
-        if bundle.regressor is not None:
-            bundle.regressor.write().overwrite().save(f"{target}/regressor")
-        for name, df in bundle.statistics.items():
-            df.write.mode("overwrite").parquet(f"{target}/statistics/{name}")
-        record = dict(bundle.metrics, features=bundle.features, version=version,
-                      has_risk_regressor=bundle.regressor is not None)
-        if spark is not None:
-            spark.createDataFrame([(json.dumps(record),)], "value string").coalesce(1).write.mode("overwrite") \
-                .text(f"{target}/metrics")
+    target = f"{root}/versions/{version}"
+    bundle.classifier.write().save(f"{target}/classifier")
+    if bundle.regressor is not None:
+        bundle.regressor.write().save(f"{target}/regressor")
+    for name, df in bundle.statistics.items():
+        df.write.parquet(f"{target}/statistics/{name}")
+    record = dict(bundle.metrics, features=bundle.features, version=version,
+                  has_risk_regressor=bundle.regressor is not None)
+    if spark is not None:
+        spark.createDataFrame([(json.dumps(record),)], "value string").coalesce(1).write.text(f"{target}/metrics")
+    return target
+
+
+def current_bundle(spark, root: str) -> str | None:
+    """The folder of the most recently saved version under ``root``, or None."""
+    from wardlens.session import latest_version
+
+    return latest_version(spark, f"{root}/versions")
 
 
 def load_bundle(spark, path: str) -> Bundle:

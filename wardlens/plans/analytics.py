@@ -152,10 +152,12 @@ def dashboard_summary_job(spark: SparkSession, data_dir: str, filters: dict | No
     metrics = None
     if with_model:
         if metrics_path is None:
+            from wardlens.operators.models import current_bundle
             from wardlens.plans.modeling import bundle_root
 
-            metrics_path = f"{bundle_root(spark, data_dir)}/current/metrics"
-        metrics = read_metrics(spark, metrics_path)
+            current = current_bundle(spark, bundle_root(spark, data_dir))
+            metrics_path = f"{current}/metrics" if current else None
+        metrics = read_metrics(spark, metrics_path) if metrics_path else None
     return dashboard.dashboard_summary(_filtered(spark, data_dir, filters), metrics=metrics)
 
 

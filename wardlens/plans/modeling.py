@@ -86,10 +86,9 @@ def train_models(spark: SparkSession, data_dir: str, root: str, version: str | N
     frames = {name: getattr(stats, name) for name in STAT_NAMES}
     frames["gazetteer"] = read_table(spark, data_dir, "area_centroids")
     frames["selection"] = selection
-    version = version or dt.datetime.now(dt.timezone.utc).strftime("v%Y%m%d%H%M%S")
+    version = version or dt.datetime.now(dt.timezone.utc).strftime("v%Y%m%d%H%M%S%f")
     models.save_bundle(models.Bundle(classifier, regressor, list(feat.FEATURES), frames, record), root, version)
     export_aggregates(train, f"{root}/versions/{version}/aggregates")
-    export_aggregates(train, f"{root}/current/aggregates")
     cols = ("n_train", "n_test", "density_threshold", "positive_share", "accuracy", "precision", "recall", "f1",
             "roc_auc", "risk_mae", "risk_r2", "selected_model")
     out = spark.createDataFrame(
@@ -108,9 +107,11 @@ def train_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def ensure_bundle(spark: SparkSession, data_dir: str) -> models.Bundle:
     """Load the current bundle for ``data_dir``, training it first when none is saved."""
     root = bundle_root(spark, data_dir)
-    if not table_exists(spark, f"{root}/current/metrics"):
+    current = models.current_bundle(spark, root)
+    if current is None or not table_exists(spark, f"{current}/metrics"):
         train_models(spark, data_dir, root)
-    return models.load_bundle(spark, f"{root}/current")
+        current = models.current_bundle(spark, root)
+    return models.load_bundle(spark, current)
 
 
 def bundle_statistics(bundle: models.Bundle) -> LoadedStatistics:
@@ -150,23 +151,27 @@ def top_features_job(spark: SparkSession, data_dir: str, k: int = 2) -> DataFram
 
 
 def model_bundle_roundtrip_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the bundle, load it back, and score the hold-out with both: same probabilities."""
+    """Save the bundle as a numbered version, load the current bundle back, and score the hold-out with the
+    model in memory and the loaded one: the probabilities are the same."""
     original = ensure_bundle(spark, data_dir)
     root = work_path(spark, "bundle_roundtrip", fresh=True)
-    models.save_bundle(original, root, "v1")
-    loaded = models.load_bundle(spark, f"{root}/current")
-    again = models.load_bundle(spark, f"{root}/versions/v1")
+    saved = models.save_bundle(original, root, "v1")
+    current = models.current_bundle(spark, root)
+    loaded = models.load_bundle(spark, current)
     test = _test_rows(spark, data_dir).checkpoint()
-    a = models.probability_of_one(original.classifier, test).select("position", F.col("probability_1").alias("p_current"))
-    b = models.probability_of_one(again.classifier, test).select("position", F.col("probability_1").alias("p_version"))
+    a = models.probability_of_one(original.classifier, test).select(
+        "position", F.col("probability_1").alias("p_in_memory"))
+    b = models.probability_of_one(loaded.classifier, test).select(
+        "position", F.col("probability_1").alias("p_loaded"))
     return a.join(b, "position").select(
-        "position", "p_current", "p_version", (F.col("p_current") == F.col("p_version")).alias("same"))
-    # p_current comes from the model in memory, p_version from the copy saved under the version folder.
+        "position", "p_in_memory", "p_loaded", (F.col("p_in_memory") == F.col("p_loaded")).alias("same"),
+        F.lit(current.rstrip("/").split("/")[-1] == saved.rstrip("/").split("/")[-1])
+        .alias("current_is_saved_version"))
 
 
 def model_metrics_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = bundle_root(spark, data_dir)
-    return metrics_report(spark, f"{root}/current/metrics")
+    current = models.current_bundle(spark, bundle_root(spark, data_dir))
+    return metrics_report(spark, f"{current or bundle_root(spark, data_dir) + '/none'}/metrics")
 
 
 # ---- scenario tables ---------------------------------------------------------------------------
@@ -213,14 +218,13 @@ def area_month_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     first_cat = enc.where((F.col("kind") == "category") & (F.col("code") == 0)).select(
         F.col("value").alias("category"))
     span = clean_incidents(spark, data_dir).agg(
-        F.min(F.col("incident_ts")).alias("lo"), F.max(F.col("incident_ts")).alias("hi"))
-    idx = span.select(F.explode(F.sequence(
-        (F.year("lo") * 12 + F.month("lo") - 1), (F.year("hi") * 12 + F.month("hi") - 1))).alias("_i"))
-    months = idx.select((F.floor(F.col("_i") / 12)).cast("int").alias("year"),
-                        (F.col("_i") % 12 + 1).cast("int").alias("month"))
-    # Areas and months are both small dimensions: the grid is their product, one row per forecast.
-    grid = areas.crossJoin(F.broadcast(months)).crossJoin(F.broadcast(first_cat)).select(
-        "area", "category", "year", "month", F.lit(12).alias("hour"), F.lit(2).alias("day_of_week"))
+        (F.year(F.min("incident_ts")) * 12 + F.month(F.min("incident_ts")) - 1).alias("_lo"),
+        (F.year(F.max("incident_ts")) * 12 + F.month(F.max("incident_ts")) - 1).alias("_hi"))
+    # Each area row gets the month span (one broadcast row) and expands it into its own months.
+    per_area = areas.crossJoin(F.broadcast(span)).crossJoin(F.broadcast(first_cat))
+    grid = per_area.select("area", "category", F.explode(F.sequence("_lo", "_hi")).alias("_i")).select(
+        "area", "category", F.floor(F.col("_i") / 12).cast("int").alias("year"),
+        (F.col("_i") % 12 + 1).cast("int").alias("month"), F.lit(12).alias("hour"), F.lit(2).alias("day_of_week"))
     rows = risk.scenario_features(grid, stats, bundle.statistics["gazetteer"])
     scored = models.probability_of_one(bundle.classifier, rows)
     mean = stats.monthly_average.select("area", "monthly_average")

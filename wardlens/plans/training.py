@@ -7,20 +7,22 @@ from pyspark.sql import functions as F
 
 from wardlens.operators import aggregates as agg
 from wardlens.operators import cleaning, features, splits
-from wardlens.session import work_path
+from wardlens.session import new_version, work_path
 from wardlens.sources.tables import read_table
 
 TEST_SIZE = 0.2
 
 
 def ingest(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Write the training-ready incident table and its quarantine under ``out_dir``, replacing
-    earlier output, and return the written clean table. The removed-repeat count is written too."""
+    """Write the training-ready incident table, its quarantine and the removed-repeat count as a new
+    version under ``out_dir`` and return the written clean table. The newest version replaces earlier
+    ones for readers (:func:`wardlens.session.latest_version`); nothing earlier is deleted."""
+    out_dir = new_version(out_dir)
     # The distinct rows feed three outputs: materialise them once instead of re-reading and regrouping thrice.
     result = cleaning.ingest_incidents(read_table(spark, data_dir, "incident_reports"), materialise=True)
-    result.clean.write.mode("overwrite").parquet(f"{out_dir}/clean")
-    result.quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    result.removed_repeats.write.mode("overwrite").parquet(f"{out_dir}/removed_repeats")
+    result.clean.write.parquet(f"{out_dir}/clean")
+    result.quarantine.write.parquet(f"{out_dir}/quarantine")
+    result.removed_repeats.write.parquet(f"{out_dir}/removed_repeats")
     return spark.read.parquet(f"{out_dir}/clean")
 
 
@@ -122,14 +124,15 @@ def export_aggregates(train: DataFrame, out_dir: str) -> tuple[str, str]:
                .agg(F.count(F.lit(1)).alias("Crime_Count")))
     # Both tables hold one row per area (per month); one file each is what the dashboard reads.
     totals_path, monthly_path = f"{out_dir}/area_crime", f"{out_dir}/monthly_crime"
-    totals.orderBy("Area_Name").coalesce(1).write.mode("overwrite").option("header", True).csv(totals_path)
-    monthly.orderBy("Area_Name", "Crime_Year", "Crime_Month").coalesce(1).write.mode("overwrite") \
+    totals.orderBy("Area_Name").coalesce(1).write.option("header", True).csv(totals_path)
+    monthly.orderBy("Area_Name", "Crime_Year", "Crime_Month").coalesce(1).write \
         .option("header", True).csv(monthly_path)
     return totals_path, monthly_path
 
 
 def export_aggregates_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, monthly_path = export_aggregates(train_part(spark, data_dir), work_path(spark, "export_aggregates"))
+    out = new_version(work_path(spark, "export_aggregates"))
+    _, monthly_path = export_aggregates(train_part(spark, data_dir), out)
     schema = "Area_Name string, Crime_Year int, Crime_Month int, Crime_Count bigint"
     return read_aggregate_csv(spark, monthly_path, schema)
 

@@ -7,6 +7,7 @@ session; :func:`ensure_checkpoint_dir` only fills it in where it is unset.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -58,6 +59,27 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     return checkpoint_root(spark)
 
 
+def new_version(path: str) -> str:
+    """A new, never-used folder under ``path`` for one run's output."""
+    return f"{path.rstrip('/')}/v{time.time_ns():020d}"
+
+
+def child_dirs(spark: SparkSession, path: str) -> list[tuple[str, int]]:
+    """(path, modification time) of the folders directly under ``path``; empty when it does not exist."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    return [(st.getPath().toString(), st.getModificationTime()) for st in fs.listStatus(hpath) if st.isDirectory()]
+
+
+def latest_version(spark: SparkSession, path: str) -> str | None:
+    """The most recently written folder under ``path``: the current one of a versioned output."""
+    dirs = child_dirs(spark, path)
+    return max(dirs, key=lambda d: (d[1], d[0]))[0] if dirs else None
+
+
 def work_path(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
     """A path under the shared folder; ``fresh`` adds a unique leaf so runs never collide."""
     pieces = ["wardlens", *[p.strip("/") for p in parts]]
