@@ -15,7 +15,6 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.functions.severity import severity
 from wardlens.operators import features as feat
 from wardlens.operators import models, risk, splits
 from wardlens.operators.positions import with_positions

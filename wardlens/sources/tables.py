@@ -7,8 +7,6 @@ an empty DataFrame where a job allows it.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -52,13 +50,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *, missing_ok: boo
     if missing_ok and not table_exists(spark, path):
         return empty_table(spark, schema)
     return conform(spark.read.parquet(path), schema)
-
-
-def read_path(spark: SparkSession, path: str, schema: T.StructType, *, missing_ok: bool = False) -> DataFrame:
-    if missing_ok and not table_exists(spark, path):
-        return empty_table(spark, schema)
-    return conform(spark.read.parquet(path), schema)
-
-
-def local_exists(path: str) -> bool:
-    return os.path.exists(path)
