@@ -82,7 +82,7 @@ def with_measures(docs: DataFrame, text_col: str = "text", window: int = 8) -> D
         F.length(F.regexp_replace("text", r"[ \t-\r]+", "")).cast("long").alias("word_chars"),
         F.length(F.regexp_replace("text", f"[^{SYMBOLS}]+", "")).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        _repeated_words(F.col("windows"), window).cast("long").alias("n_repeat_words"),
+        let(F.col("windows"), lambda hashes: _repeated_words(hashes, window)).cast("long").alias("n_repeat_words"),
         F.size(F.filter("words", lambda w: w.isin(stop_words))).cast("long").alias("n_stop_words"),
         F.size("lines").cast("long").alias("n_lines"))
 

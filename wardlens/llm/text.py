@@ -23,10 +23,12 @@ def let(value: Column, body) -> Column:
 
 def window_hashes(tokens: Column, size: int) -> Column:
     """A 64-bit hash of every run of ``size`` consecutive tokens; empty for a shorter sequence."""
-    last = F.size(tokens) - size
-    hashed = F.transform(F.sequence(F.lit(0), last),
-                         lambda i: F.xxhash64(*[F.get(tokens, i + k) for k in range(size)]))
-    return F.when(last >= 0, hashed).otherwise(F.array().cast("array<bigint>"))
+    def hashed(t: Column) -> Column:
+        return F.when(F.size(t) >= size, F.transform(
+            F.sequence(F.lit(0), F.size(t) - size), lambda i: F.xxhash64(*[F.get(t, i + k) for k in range(size)]))
+        ).otherwise(F.array().cast("array<bigint>"))
+
+    return let(tokens, hashed)
 
 
 def row_key(id_col: str = "doc_id", text_col: str = "text") -> Column:
