@@ -59,14 +59,14 @@ def find_items(docs: DataFrame, benchmark: DataFrame, shingle: int = 5, similari
     if places.count() <= BROADCAST_ROWS:
         places = F.broadcast(places)
 
-    read = docs.where("doc_id IS NOT NULL").select("doc_id", "text").select("doc_id", tokens(F.col("text")).alias("tokens"))
-    hashed = read.select("doc_id", window_hashes(F.col("tokens"), shingle).alias("grams"))
-    windows = (hashed.select("doc_id", F.posexplode("grams").alias("at", "gram")).join(places, "gram")
+    grams = window_hashes(tokens(F.col("text")), shingle)
+    read = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
+    windows = (read.select("doc_id", F.posexplode(grams).alias("at", "gram")).join(places, "gram")
                .select("doc_id", F.greatest(F.col("at") - F.col("offset"), F.lit(0)).alias("start_word"), "n_words")
                .groupBy("doc_id").agg(F.collect_set(F.struct("start_word", "n_words")).alias("windows")))
     # Only documents with a shared shingle are read again, for the rest of their windows.
     framed = settled(
-        hashed.join(settled(windows), "doc_id")
+        read.join(settled(windows), "doc_id").select("doc_id", "windows", grams.alias("grams"))
         .select("doc_id", F.explode(F.transform("windows", lambda w: F.struct(
             w["start_word"].alias("start_word"), w["n_words"].alias("n_words"),
             F.slice("grams", w["start_word"] + 1, w["n_words"] - (shingle - 1)).alias("grams")))).alias("w"))

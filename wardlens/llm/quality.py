@@ -79,7 +79,7 @@ def with_measures(docs: DataFrame, text_col: str = "text", window: int = 8) -> D
     return hashed.select(
         "row",
         F.size("words").cast("long").alias("n_words"),
-        F.length(F.regexp_replace("text", r"[ \t-\r]+", "")).cast("long").alias("word_chars"),
+        F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.length(F.regexp_replace("text", f"[^{SYMBOLS}]+", "")).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         let(F.col("windows"), lambda hashes: _repeated_words(hashes, window)).cast("long").alias("n_repeat_words"),
