@@ -87,7 +87,7 @@ def _tiles(texts: list[bytes], length: int) -> Iterator[tuple[np.ndarray, np.nda
 
 def phrase_hashes(texts: list[bytes], length: int) -> Iterator[tuple[np.ndarray, ...]]:
     """(text, first, last, core, whole) for each run of string starts that share a trigger."""
-    reach = 1 << ((length // 2).bit_length() - 1)  # how far ahead of a start its trigger may lie
+    reach = 1 << ((2 * length // 3).bit_length() - 1)  # how far ahead of a start its trigger may lie
     trigger = min(_TRIGGER, length - reach + 1)
     for data, starts, text, shift in _tiles(texts, length):
         hashes = _Hashes(data)
@@ -179,20 +179,20 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     keyed = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).select(
         "doc_id", "text", row_key().alias("key"))
     phrases = _phrases(keyed, length)
-    cores = phrases.groupBy("core").agg(
-        F.count(F.lit(1)).alias("n"), (F.min("whole") != F.max("whole")).alias("mixed")).where("n > 1")
-    shared = settled(phrases.join(cores.select("core", "mixed"), "core"))
-    wholes = shared.groupBy("whole", "core").agg(
-        F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "first", "last")).alias("one"), F.first("mixed").alias("mixed"))
-    repeated = shared.join(wholes.where("n > 1").select("whole", "core"), ["whole", "core"]).select("key", "first", "last")
+    cores = phrases.groupBy("core").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("core")
+    shared = settled(phrases.join(cores, "core"))
+    wholes = shared.groupBy("core", "whole").agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "first", "last")).alias("one"))
+    repeated = shared.join(wholes.where("n > 1").select("core", "whole"), ["core", "whole"]).select("key", "first", "last")
 
     # One phrase of each kind at the edge of a repeated passage, settled start by start.
-    edges = (wholes.where("mixed").select("one.*").groupBy("key")
+    mixed = wholes.groupBy("core").agg(F.count(F.lit(1)).alias("kinds"), F.min("n").alias("rarest")).where(
+        "kinds > 1 AND rarest = 1").select("core")
+    edges = (wholes.join(mixed, "core").select("one.*").groupBy("key")
              .agg(F.collect_list(F.struct("first", "last")).alias("runs")))
-    placed = keyed.repartition("key")
-    strings = _starts(placed.join(edges, "key"), length)
+    strings = _starts(keyed.join(edges, "key"), length)
     again = strings.groupBy("string").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("string")
     single = strings.join(again, "string").select("key", F.col("start").alias("first"), F.col("start").alias("last"))
 
     runs = repeated.unionByName(single).groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
-    return _cut(placed.join(runs, "key", "left"), length)
+    return _cut(keyed.join(runs, "key", "left"), length)
