@@ -13,8 +13,8 @@ which Spark can group by hash without sorting the corpus.
    core that occurs once rules out the whole phrase.
 2. ``whole``: the bytes of all the phrase's strings together. If it occurs again,
    all of them do.
-3. Phrases at the edge of a repeated passage are settled start by start, once for
-   each distinct phrase.
+3. Phrases at the edge of a repeated passage are cut out, once for each distinct
+   phrase, and compared in the same way in ever finer parts, down to single starts.
 
 Work and shuffles are proportional to the text: copies add rows that combine
 before the shuffle, never pairs.
@@ -85,9 +85,12 @@ def _tiles(texts: list[bytes], length: int) -> Iterator[tuple[np.ndarray, np.nda
         yield joined()
 
 
-def phrase_hashes(texts: list[bytes], length: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """(text, first, last, core, whole) for each run of string starts that share a trigger."""
+def phrase_hashes(texts: list[bytes], length: int, width: int | None = None) -> Iterator[tuple[np.ndarray, ...]]:
+    """(text, first, last, core, whole) for each run of string starts that share a trigger.
+
+    ``width`` cuts the runs into parts of at most so many starts, counted back from the trigger."""
     reach = 1 << ((2 * length // 3).bit_length() - 1)  # how far ahead of a start its trigger may lie
+    width = min(width or reach, reach)
     trigger = min(_TRIGGER, length - reach + 1)
     for data, starts, text, shift in _tiles(texts, length):
         hashes = _Hashes(data)
@@ -99,10 +102,13 @@ def phrase_hashes(texts: list[bytes], length: int) -> Iterator[tuple[np.ndarray,
             lowest[:-step] = np.minimum(lowest[:-step], lowest[step:])
             step *= 2
         owner = (lowest[starts] & np.uint64(0xFFFFFFFF)).astype(np.int64)
-        change = np.flatnonzero((np.diff(owner) != 0) | (np.diff(text) != 0) | (np.diff(starts) != 1)) + 1
+        part = (owner - starts) // width
+        change = np.flatnonzero((np.diff(owner) != 0) | (np.diff(part) != 0) | (np.diff(text) != 0)
+                                | (np.diff(starts) != 1)) + 1
         lo, hi = np.concatenate([[0], change]), np.concatenate([change, [len(starts)]]) - 1
         first, last, own = starts[lo], starts[hi], owner[lo]
-        core = hashes.of(own, own + length - reach + 1)
+        near = own - part[lo] * width  # the part's possible start that is nearest to the trigger
+        core = hashes.of(near, near - width + 1 + length)
         place = ((own - first) * (1 << 20) + (last - first)).astype(np.uint64)
         whole = hashes.of(first, last + length) ^ (place * np.uint64(_BASE))
         yield text[lo], first + shift[lo], last + shift[lo], core, whole
@@ -112,34 +118,35 @@ def _encoded(column: pa.Array) -> list[bytes]:
     return [(t.as_py() or "").encode("utf-8", "surrogatepass") for t in column]
 
 
-def _phrases(docs: DataFrame, length: int) -> DataFrame:
+def _phrases(pieces: DataFrame, length: int, width: int | None) -> DataFrame:
+    """The runs of string starts in ``pieces`` (key, at, data), placed in the text that each piece was cut from."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text, first, last, core, whole in phrase_hashes(_encoded(batch.column("text")), length):
+            at = batch.column("at").to_numpy()
+            for text, first, last, core, whole in phrase_hashes(batch.column("data").to_pylist(), length, width):
+                rows = pa.array(text)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("key").take(pa.array(text)), pa.array(first), pa.array(last),
-                     pa.array(core.view(np.int64)), pa.array(whole.view(np.int64))],
-                    ["key", "first", "last", "core", "whole"])
-
-    key = docs.schema["key"].dataType.simpleString()
-    return docs.select("key", "text").mapInArrow(run, f"key {key}, first bigint, last bigint, core bigint, whole bigint")
+                    [batch.column("key").take(rows), batch.column("at").take(rows), pa.array(first + at[text]),
+                     pa.array(last + at[text]), pa.array(core.view(np.int64)), pa.array(whole.view(np.int64))],
+                    ["key", "at", "first", "last", "core", "whole"])
 
+    key = pieces.schema["key"].dataType.simpleString()
+    return pieces.select("key", "at", "data").mapInArrow(
+        run, f"key {key}, at bigint, first bigint, last bigint, core bigint, whole bigint")
 
-def _starts(docs: DataFrame, length: int) -> DataFrame:
-    """(key, start, string): the hash of the string at each start listed in ``runs``."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i, (text, runs) in enumerate(zip(_encoded(batch.column("text")), batch.column("runs").to_pylist())):
-                for r in runs:
-                    piece = np.frombuffer(text[r["first"]:r["last"] + length], np.uint8)
-                    at = np.arange(len(piece) - length + 1)
-                    found = _Hashes(piece).of(at, at + length)
-                    yield pa.RecordBatch.from_arrays(
-                        [batch.column("key").take(pa.array(np.full(len(at), i))), pa.array(at + r["first"]),
-                         pa.array(found.view(np.int64))], ["key", "start", "string"])
 
-    key = docs.schema["key"].dataType.simpleString()
-    return docs.select("key", "text", "runs").mapInArrow(run, f"key {key}, start bigint, string bigint")
+def _compare(phrases: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Runs whose strings all occur again, and one of each kind of run that needs a closer look, by piece."""
+    cores = phrases.groupBy("core").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("core")
+    shared = settled(phrases.join(cores, "core"))
+    wholes = shared.groupBy("core", "whole").agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "at", "first", "last")).alias("one"))
+    repeated = shared.join(wholes.where("n > 1").select("core", "whole"), ["core", "whole"])
+    mixed = wholes.groupBy("core").agg(F.count(F.lit(1)).alias("kinds"), F.min("n").alias("rarest")).where(
+        "kinds > 1 AND rarest = 1").select("core")
+    edges = wholes.join(mixed, "core").select("one.*").groupBy("key", "at").agg(
+        F.collect_list(F.struct("first", "last")).alias("runs"))
+    return repeated.select("key", "first", "last"), edges
 
 
 def _cut(docs: DataFrame, length: int) -> DataFrame:
@@ -178,21 +185,14 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     compared by 64-bit fingerprints. ``length`` must be at least 4."""
     keyed = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).select(
         "doc_id", "text", row_key().alias("key"))
-    phrases = _phrases(keyed, length)
-    cores = phrases.groupBy("core").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("core")
-    shared = settled(phrases.join(cores, "core"))
-    wholes = shared.groupBy("core", "whole").agg(
-        F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "first", "last")).alias("one"))
-    repeated = shared.join(wholes.where("n > 1").select("core", "whole"), ["core", "whole"]).select("key", "first", "last")
-
-    # One phrase of each kind at the edge of a repeated passage, settled start by start.
-    mixed = wholes.groupBy("core").agg(F.count(F.lit(1)).alias("kinds"), F.min("n").alias("rarest")).where(
-        "kinds > 1 AND rarest = 1").select("core")
-    edges = (wholes.join(mixed, "core").select("one.*").groupBy("key")
-             .agg(F.collect_list(F.struct("first", "last")).alias("runs")))
-    strings = _starts(keyed.join(edges, "key"), length)
-    again = strings.groupBy("string").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("string")
-    single = strings.join(again, "string").select("key", F.col("start").alias("first"), F.col("start").alias("last"))
-
-    runs = repeated.unionByName(single).groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
+    pieces = keyed.select("key", F.lit(0).cast("long").alias("at"), F.col("text").cast("binary").alias("data"))
+    repeated, edges = _compare(_phrases(pieces, length, None))
+    for width in (16, 1):
+        strings = F.transform("runs", lambda r: F.struct(r["first"].alias("at"), F.substring(
+            "data", r["first"] - F.col("at") + 1, r["last"] - r["first"] + length).alias("data")))
+        pieces = settled(pieces.join(edges, ["key", "at"]).select("key", F.explode(strings).alias("s"))
+                         .select("key", "s.*"))
+        finer, edges = _compare(_phrases(pieces, length, width))
+        repeated = repeated.unionByName(finer)
+    runs = repeated.groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
     return _cut(keyed.join(runs, "key", "left"), length)
