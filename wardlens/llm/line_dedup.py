@@ -94,7 +94,9 @@ def repeated_lines(docs: DataFrame, rare: int = 10, line_words: int = 5) -> Data
         .dropDuplicates(["doc_id"]))
     held = hashed.select("doc_id", F.explode(F.array_distinct(F.filter(
         F.arrays_zip("lines", "telling"), lambda x: x["telling"]))["lines"]).alias("line"))
-    holders = held.groupBy("line").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("first_id")).where("n > 1")
+    # Stored first, so that the join has plain shuffles on both sides and a very common line can be split.
+    holders = settled(held.groupBy("line").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("first_id"))
+                      .where("n > 1"))
     pairs = (held.join(holders, "line").where("doc_id <> first_id")
              .groupBy("doc_id", "first_id").agg(F.count(F.lit(1)).alias("shared"), F.min("n").alias("rarest"))
              .where((F.col("rarest") <= rare) | (F.col("shared") > 1)).select("doc_id", "first_id"))

@@ -137,7 +137,8 @@ def _phrases(pieces: DataFrame, length: int, width: int | None) -> DataFrame:
 
 def _compare(phrases: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Runs whose strings all occur again, and one of each kind of run that needs a closer look, by piece."""
-    cores = phrases.groupBy("core").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("core")
+    # Stored first, so that the join has plain shuffles on both sides and a very common core can be split.
+    cores = settled(phrases.groupBy("core").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("core"))
     shared = settled(phrases.join(cores, "core"))
     wholes = shared.groupBy("core", "whole").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "at", "first", "last")).alias("one"))
