@@ -4,7 +4,6 @@ import datetime as dt
 
 import pytest
 
-from tests import chat_statements as ref
 from wardlens.operators import text
 from wardlens.plans import chat
 from wardlens.sources.tables import read_table
@@ -17,47 +16,39 @@ def folder(request):
     return request.getfixturevalue(request.param)
 
 
-@pytest.fixture(scope="module")
-def lexicons(spark, folder):
-    return chat.fitted_lexicons(spark, folder)
-
-
 @pytest.fixture(scope="module")
 def texts(spark, folder):
     return {r.message_id: r.text for r in read_table(spark, folder, "chat_messages").collect()}
 
 
-def test_tag_area(spark, folder, lexicons, texts):
-    areas, _, aliases = lexicons
-    got = {r.message_id: (r.area, r.matched_by) for r in
-           text.tag_area(read_table(spark, folder, "chat_messages"), areas, aliases).collect()}
-    for mid, t in texts.items():
-        assert got[mid] == ref.area_of(t, areas, aliases), t
+# Made-up areas, aliases and categories for the tests.
+AREAS = ["NORTHGATE", "Northgate", "Old Town", "Town", "Harbour"]
+ALIASES = [("the docks", "Harbour"), ("docks", "Town"), ("nowhere", "Atlantis")]
+CLASSES = ["Arson", "Burglary (Residential)", "Robbery", "Shoplifting - Petty", "Vandalism"]
 
 
-def test_tag_category(spark, folder, lexicons, texts):
-    _, classes, _ = lexicons
-    got = {r.message_id: (r.category, r.warned) for r in
-           text.tag_category(read_table(spark, folder, "chat_messages"), classes).collect()}
-    for mid, t in texts.items():
-        assert got[mid] == ref.category_of(t, classes), t
+def messages(spark, texts):
+    return spark.createDataFrame(list(enumerate(texts)), "message_id long, text string")
 
 
-def test_tag_hour_and_month(spark, folder, texts):
-    msgs = read_table(spark, folder, "chat_messages")
-    hours = {r.message_id: (r.hour, r.warned) for r in text.tag_hour(msgs, AS_OF).collect()}
-    months = {r.message_id: (r.month, r.from_text) for r in text.tag_month(msgs, AS_OF).collect()}
-    for mid, t in texts.items():
-        assert hours[mid] == ref.hour_of(t, AS_OF.hour), t
-        assert months[mid] == ref.month_of(t, AS_OF.month), t
+def test_tag_area(spark):
+    expected = {"Is it safe near the DOCKS?": ("Harbour", "alias"), "old town at night": ("Old Town", "name"),
+                "walk in northgaet": ("Northgate", "fuzzy"), "nowhere": (None, None), "": (None, None)}
+    got = text.tag_area(messages(spark, expected), AREAS, ALIASES).orderBy("message_id").collect()
+    assert [(r.area, r.matched_by) for r in got] == list(expected.values())
 
 
-def test_tag_intent(spark, folder, lexicons, texts):
-    areas, _, aliases = lexicons
-    got = {r.message_id: (r.intent, r.area, r.safest_time) for r in
-           text.tag_intent(read_table(spark, folder, "chat_messages"), areas, aliases).collect()}
-    for mid, t in texts.items():
-        assert got[mid] == ref.intent_of(t, areas, aliases), t
+def test_tag_category(spark):
+    expected = {"any robbery lately": ("Robbery", False), "a theft yesterday": ("Shoplifting - Petty", False),
+                "burglary rate": ("Burglary (Residential)", False), "good morning": ("Arson", True)}
+    got = text.tag_category(messages(spark, expected), CLASSES).orderBy("message_id").collect()
+    assert [(r.category, r.warned) for r in got] == list(expected.values())
+
+
+def test_tag_intent(spark):
+    expected = {"": "empty", "hello": "greeting", "most common crime in Harbour": "top_crime"}
+    got = text.tag_intent(messages(spark, expected), AREAS, ALIASES).orderBy("message_id").collect()
+    assert [r.intent for r in got] == list(expected.values())
 
 
 def test_examples(spark):

@@ -21,11 +21,11 @@ MATCH = T.StructType([T.StructField("value", T.StringType()), T.StructField("tok
 def first_close_token(tokens: Column, candidates: list[str], cutoff: float, min_len: int = 4) -> Column:
     """For the first token (of ``min_len``+ characters) with a candidate at ratio >= ``cutoff``, the best
     candidate (ties to the later in sort order) and the token. Candidates are compared lower-cased and the
-    original spelling of the first candidate with that lower-case form is returned."""
+    original spelling of the last candidate with that lower-case form is returned."""
     lowered = [c.lower() for c in candidates]
-    first_of = {}
+    spelling = {}
     for orig, low in zip(candidates, lowered):
-        first_of.setdefault(low, orig)
+        spelling[low] = orig
 
     @F.pandas_udf(MATCH)
     def match(batch: pd.Series) -> pd.DataFrame:
@@ -38,7 +38,7 @@ def first_close_token(tokens: Column, candidates: list[str], cutoff: float, min_
                     continue
                 if tok not in cache:
                     close = get_close_matches(tok, lowered, n=1, cutoff=cutoff)
-                    cache[tok] = first_of[close[0]] if close else None
+                    cache[tok] = spelling[close[0]] if close else None
                 if cache[tok] is not None:
                     hit = (cache[tok], tok)
                     break

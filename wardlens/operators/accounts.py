@@ -15,7 +15,7 @@ from wardlens.schemas import CASES, USERS
 
 ROLES = ("Admin", "SHO", "Inspector", "User")
 AREA_ROLES = ("SHO", "Inspector")
-USERNAME_PATTERN = r"^[A-Za-z0-9_]{1,50}$"
+USERNAME_PATTERN = r"^[A-Za-z0-9_]{1,50}\z"
 
 
 def visible_cases(cases: DataFrame, users: DataFrame, viewer_id: int) -> DataFrame:
@@ -120,14 +120,14 @@ class AccountBatch:
     audit: DataFrame
 
 
-def apply_account_requests(users: DataFrame, requests: DataFrame, audit: DataFrame,
-                           max_rounds: int = 20) -> AccountBatch:
+def apply_account_requests(users: DataFrame, requests: DataFrame, audit: DataFrame) -> AccountBatch:
     """Apply add, delete and unlock requests in (requested_at, req_id) order.
 
     A request acts only when its actor is an Admin that exists at that moment,
     and deletes can remove admins, so effectiveness feeds back on itself. The
     effective adds and deletes are found as a fixpoint: each round recomputes
     them from the previous round's, and the rounds stop when both sets repeat.
+    A request depends only on earlier ones, so they always do.
     Every round is a handful of joins over the request batch."""
     req = with_positions(requests, [F.col("requested_at"), F.col("req_id")], position_col="pos")
     req = clean_account_add(req)
@@ -137,7 +137,7 @@ def apply_account_requests(users: DataFrame, requests: DataFrame, audit: DataFra
     spark = requests.sparkSession
     eff_add = spark.createDataFrame([], "req_id long, pos long, new_u_id long, username string, role string")
     eff_del = spark.createDataFrame([], "target long, dpos long")
-    for _ in range(max_rounds):
+    while True:
         people = base_users.unionByName(eff_add.select(
             F.col("new_u_id").alias("u_id"), "username", "role", F.col("pos").alias("born")))
         deaths = eff_del.groupBy("target").agg(F.min("dpos").alias("death"))
@@ -155,9 +155,6 @@ def apply_account_requests(users: DataFrame, requests: DataFrame, audit: DataFra
         clash = adds.join(taken, (adds["_username"] == taken["_un"]) & (taken["_b"] < adds["pos"]) &
                           (taken["_d"].isNull() | (taken["_d"] > adds["pos"])), "left_semi")
         adds = adds.join(clash.select("req_id"), "req_id", "left_anti")
-        # Two adds of one new name: only the first can succeed.
-        first = adds.groupBy("_username").agg(F.min("pos").alias("pos"))
-        adds = adds.join(first, ["_username", "pos"])
         ranked = with_positions(adds.select("req_id", "pos", F.col("_username").alias("username"),
                                             F.col("_role").alias("role")), [F.col("pos")], position_col="_rank")
         new_add = ranked.crossJoin(F.broadcast(top)).select(
@@ -175,8 +172,6 @@ def apply_account_requests(users: DataFrame, requests: DataFrame, audit: DataFra
         eff_add, eff_del = new_add, new_del
         if same:
             break
-    else:
-        raise RuntimeError("account requests did not settle; the batch has a cyclic dependency")
     return _finish_accounts(users, req, r, eff_add, eff_del, audit)
 
 

@@ -39,12 +39,10 @@ class Candidate:
     def settings(self) -> str:
         return ", ".join(f"{k}={v}" for k, v in self.params)
 
-    def estimator(self, weight_col: str | None = None, max_memory_mb: int = 256):
+    def estimator(self, weight_col: str | None = None, max_memory_mb: int = 128):
         p = dict(self.params)
-        # Node-id caching keeps deep trees from re-walking every level per pass; the node-group memory is a
-        # resource knob only (it changes how many nodes each pass splits, not the trees).
-        common = dict(featuresCol="features", labelCol="label", seed=SEED, cacheNodeIds=True,
-                      maxMemoryInMB=max_memory_mb, checkpointInterval=10)
+        # The node-group memory changes how many nodes each pass splits, not the trees.
+        common = dict(featuresCol="features", labelCol="label", seed=SEED, maxMemoryInMB=max_memory_mb)
         if self.family == "random_forest":
             return RandomForestClassifier(numTrees=p["trees"], maxDepth=p["depth"],
                                           minInstancesPerNode=max(1, p["min_split"] // 2),
@@ -112,32 +110,12 @@ def require_two_classes(train: DataFrame) -> None:
         raise ValueError("training labels hold a single class; a likelihood model cannot be fitted")
 
 
-def heap_bytes(spark) -> int | None:
-    """The JVM's maximum heap, or None when it cannot be read."""
-    try:
-        return int(spark.sparkContext._jvm.java.lang.Runtime.getRuntime().maxMemory())
-    except Exception:
-        return None
-
-
-def tree_resources(spark) -> tuple[int, int]:
-    """(concurrent fits, node-group memory in MB) that suit the JVM heap of a local or driver process."""
-    heap = heap_bytes(spark) or 0
-    gb = heap / 2**30
-    if gb < 3:
-        return 1, 128
-    if gb < 8:
-        return 2, 256
-    return 4, 512
-
-
 def fit_classifier(train: DataFrame, candidate: Candidate) -> PipelineModel:
     require_two_classes(train)
     data = model_input(train)
     if candidate.weighted:
         data = data.join(F.broadcast(class_weights(train)), "label")
-    _, memory = tree_resources(train.sparkSession)
-    est = candidate.estimator("weight" if candidate.weighted else None, memory)
+    est = candidate.estimator("weight" if candidate.weighted else None)
     return Pipeline(stages=[assembler(), est]).fit(data)
 
 
@@ -222,46 +200,57 @@ def fold_rows(sample: DataFrame, fold: int, t: int, n: int, n_splits: int = 3):
     return train, val
 
 
-def f1_of_class_one(model: PipelineModel, rows: DataFrame) -> float:
-    scored = probability_of_one(model, rows).withColumn("predicted", (F.col("probability_1") > 0.5).cast("int"))
-    c = classification_counts(scored).collect()[0]
+def f1_of_class_one(model, rows: DataFrame) -> float:
+    """F1 of class 1 for a fitted tree model on rows with ``features`` and ``label``."""
+    likely = vector_to_array(F.col("probability")).getItem(1) > 0.5
+    c = classification_counts(model.transform(rows).withColumn("predicted", likely.cast("int"))).first()
     p = c.tp / (c.tp + c.fp) if c.tp + c.fp else 0.0
     r = c.tp / (c.tp + c.fn) if c.tp + c.fn else 0.0
     return 2 * p * r / (p + r) if p + r else 0.0
 
 
+#: Rows in one partition of the tuning sample: fits run side by side, so each needs few tasks.
+FIT_PARTITION_ROWS = 50_000
+
+
 def select_model(sample: DataFrame, cands: list[Candidate] | None = None, n_splits: int = 3,
-                 parallelism: int | None = None) -> DataFrame:
+                 parallelism: int = 8) -> DataFrame:
     """Mean class-1 F1 of each candidate over expanding folds; the best (earliest on ties) is selected.
 
-    ``sample`` carries ``rank`` (0..n-1 in time order), the features and ``label``.
-    Candidate fits are independent Spark jobs and run a few at a time."""
+    ``sample`` carries ``rank`` (0..n-1 in time order), the features and ``label``. Vectors and weights of each fold
+    are prepared once; then ``parallelism`` fits run at a time, each over few partitions."""
     cands = cands or candidates()
-    if parallelism is None:
-        parallelism, _ = tree_resources(sample.sparkSession)
     n = sample.count()
     t = n // (n_splits + 1)
     if t == 0:
         raise ValueError("too few rows for time-series folds")
-    sample = sample.persist()
-    folds = [fold_rows(sample, k, t, n, n_splits) for k in range(n_splits)]
-
-    def score(c: Candidate) -> float:
-        vals = []
-        for train, val in folds:
-            if train.select("label").distinct().count() < 2:
-                vals.append(0.0)
-                continue
-            vals.append(f1_of_class_one(fit_classifier(train, c), val))
-        return sum(vals) / len(vals)
+    rows = assembler().transform(model_input(sample)).select("rank", "label", "features").persist()
+
+    def ready(df: DataFrame) -> DataFrame:
+        return df.coalesce(-(-n // FIT_PARTITION_ROWS)).persist()
+
+    folds = []
+    for k in range(n_splits):
+        train, val = fold_rows(rows, k, t, n, n_splits)
+        folds.append((ready(train.join(F.broadcast(class_weights(train)), "label")), ready(val),
+                      train.select("label").distinct().count() > 1))
+
+    def score(job: tuple[Candidate, int]) -> float:
+        candidate, fold = job
+        train, val, two_classes = folds[fold]
+        if not two_classes:
+            return 0.0
+        return f1_of_class_one(candidate.estimator("weight" if candidate.weighted else None).fit(train), val)
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        means = list(pool.map(score, cands))
-    sample.unpersist()
+        scores = list(pool.map(score, itertools.product(cands, range(n_splits))))
+    for df in (rows, *[part for fold in folds for part in fold[:2]]):
+        df.unpersist()
+    means = [sum(scores[i:i + n_splits]) / n_splits for i in range(0, len(scores), n_splits)]
     best = max(range(len(cands)), key=lambda i: (means[i], -i))
-    rows = [(c.family, c.settings, float(m), i == best) for i, (c, m) in enumerate(zip(cands, means))]
-    spark = sample.sparkSession
-    return spark.createDataFrame(rows, "family string, settings string, mean_f1 double, selected boolean")
+    table = [(c.family, c.settings, float(m), i == best) for i, (c, m) in enumerate(zip(cands, means))]
+    return sample.sparkSession.createDataFrame(
+        table, "family string, settings string, mean_f1 double, selected boolean")
 
 
 def candidate_from(row) -> Candidate:
