@@ -55,8 +55,8 @@ def replay_case_changes(cases: pd.DataFrame, details: pd.DataFrame, changes: pd.
                 del state[cid]
                 det = {k: v for k, v in det.items() if v["case_id"] != cid}
         elif c.op == "save_details":
-            if role in EDITORS and cid is not None:
-                det = {k: v for k, v in det.items() if v["case_id"] != cid}
+            if role in EDITORS:
+                det = {k: v for k, v in det.items() if _none(v["case_id"]) != cid}
                 det[("new", c.change_id)] = dict(case_id=cid, full_story=sanitize(_none(c.full_story), 2000))
     return pd.DataFrame(list(state.values())), det
 

@@ -80,3 +80,9 @@ def test_bundle_round_trip_gives_same_probabilities(spark, sf_dir, scratch):
     assert joined.count() == test.count()
     assert joined.where(F.col("a") != F.col("b")).count() == 0
     assert joined.where((F.col("a") < 0) | (F.col("a") > 1)).count() == 0
+
+
+def test_unfinished_version_is_not_current(spark, scratch):
+    spark.range(1).select(F.lit("{}")).write.text(f"{scratch}/versions/v1/metrics")
+    spark.range(1).write.parquet(f"{scratch}/versions/v2/classifier")
+    assert models.current_bundle(spark, scratch).endswith("versions/v1")

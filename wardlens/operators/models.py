@@ -319,10 +319,15 @@ def save_bundle(bundle: Bundle, root: str, version: str) -> str:
 
 
 def current_bundle(spark, root: str) -> str | None:
-    """The folder of the most recently saved version under ``root``, or None."""
-    from wardlens.session import latest_version
+    """The folder of the most recently saved version under ``root``, or None.
 
-    return latest_version(spark, f"{root}/versions")
+    The metrics record is written last, so a version without it is unfinished and does not count."""
+    from wardlens.session import child_dirs
+    from wardlens.sources.tables import table_exists
+
+    done = [(at, path) for path, at in child_dirs(spark, f"{root}/versions")
+            if table_exists(spark, f"{path}/metrics/_SUCCESS")]
+    return max(done)[1] if done else None
 
 
 def load_bundle(spark, path: str) -> Bundle:

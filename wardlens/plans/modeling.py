@@ -21,7 +21,7 @@ from wardlens.operators.positions import with_positions
 from wardlens.plans.training import clean_incidents, export_aggregates, feature_table, train_part
 from wardlens.session import work_path
 from wardlens.sources.metrics import metrics_report
-from wardlens.sources.tables import read_table, table_exists
+from wardlens.sources.tables import read_table
 
 TUNING_ROWS = 40000
 EXAMPLE_AS_OF = dt.datetime(2025, 3, 1, 12, 0)
@@ -86,8 +86,8 @@ def train_models(spark: SparkSession, data_dir: str, root: str, version: str | N
     frames["gazetteer"] = read_table(spark, data_dir, "area_centroids")
     frames["selection"] = selection
     version = version or dt.datetime.now(dt.timezone.utc).strftime("v%Y%m%d%H%M%S%f")
-    models.save_bundle(models.Bundle(classifier, regressor, list(feat.FEATURES), frames, record), root, version)
     export_aggregates(train, f"{root}/versions/{version}/aggregates")
+    models.save_bundle(models.Bundle(classifier, regressor, list(feat.FEATURES), frames, record), root, version)
     cols = ("n_train", "n_test", "density_threshold", "positive_share", "accuracy", "precision", "recall", "f1",
             "roc_auc", "risk_mae", "risk_r2", "selected_model")
     out = spark.createDataFrame(
@@ -107,7 +107,7 @@ def ensure_bundle(spark: SparkSession, data_dir: str) -> models.Bundle:
     """Load the current bundle for ``data_dir``, training it first when none is saved."""
     root = bundle_root(spark, data_dir)
     current = models.current_bundle(spark, root)
-    if current is None or not table_exists(spark, f"{current}/metrics"):
+    if current is None:
         train_models(spark, data_dir, root)
         current = models.current_bundle(spark, root)
     return models.load_bundle(spark, current)
@@ -118,8 +118,14 @@ def bundle_statistics(bundle: models.Bundle) -> LoadedStatistics:
 
 
 def select_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The candidate table of the model search, as saved with the bundle it selected."""
-    return ensure_bundle(spark, data_dir).statistics["selection"]
+    """The candidate table of the model search: from the current bundle or, without one, from a new search."""
+    current = models.current_bundle(spark, bundle_root(spark, data_dir))
+    if current:
+        return models.load_bundle(spark, current).statistics["selection"]
+    feats, _ = feature_table(spark, data_dir)
+    train = feats.where(F.col("split") == "train").checkpoint()
+    models.require_two_classes(train)
+    return models.select_model(tuning_sample(train))
 
 
 def _test_rows(spark, data_dir):
@@ -135,10 +141,16 @@ def train_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_risk_regressor_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    bundle = ensure_bundle(spark, data_dir)
-    if bundle.regressor is None:
-        raise ValueError("the saved bundle has no risk regressor")
-    return models.predict_risk(bundle.regressor, _test_rows(spark, data_dir)).select(
+    """Predicted risk of the later rows by the current bundle's regressor; without one it is fitted here.
+
+    The regressor needs no model search, so none is run for it."""
+    current = models.current_bundle(spark, bundle_root(spark, data_dir))
+    regressor = models.load_bundle(spark, current).regressor if current else None
+    feats, _ = feature_table(spark, data_dir)
+    if regressor is None:
+        feats = feats.checkpoint()
+        regressor = models.fit_regressor(feats.where(F.col("split") == "train"))
+    return models.predict_risk(regressor, feats.where(F.col("split") == "test")).select(
         "position", F.col("predicted_risk").cast("double"))
 
 

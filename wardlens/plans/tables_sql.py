@@ -88,7 +88,7 @@ saves AS (
     SELECT DISTINCT ON (case_id) case_id, changed_at, change_id,
            {sanitize_sql("full_story", 2000)} AS full_story, {sanitize_sql("suspect_info", 1000)} AS suspect_info,
            {sanitize_sql("evidence_notes", 1000)} AS evidence_notes
-    FROM ch WHERE op = 'save_details' AND actor_role IN ('Admin', 'SHO', 'Inspector') AND case_id IS NOT NULL
+    FROM ch WHERE op = 'save_details' AND actor_role IN ('Admin', 'SHO', 'Inspector')
     ORDER BY case_id, changed_at DESC, change_id DESC)
 SELECT detail_id, case_id,
        CASE WHEN coalesce(full_story, '') = '' THEN '' WHEN is_encrypted = 1
@@ -97,7 +97,7 @@ SELECT detail_id, case_id,
             THEN '[Encrypted — cannot decrypt with current session key]' ELSE suspect_info END AS suspect_info,
        CASE WHEN coalesce(evidence_notes, '') = '' THEN '' WHEN is_encrypted = 1
             THEN '[Encrypted — cannot decrypt with current session key]' ELSE evidence_notes END AS evidence_notes
-FROM case_details d WHERE d.case_id IS NULL OR d.case_id NOT IN (SELECT case_id FROM saves WHERE case_id IS NOT NULL)
+FROM case_details d WHERE NOT EXISTS (SELECT 1 FROM saves s WHERE s.case_id IS NOT DISTINCT FROM d.case_id)
 UNION ALL
 SELECT (SELECT max(detail_id) FROM case_details) + row_number() OVER (ORDER BY changed_at, change_id),
        case_id, full_story, suspect_info, evidence_notes FROM saves"""

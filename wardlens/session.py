@@ -51,6 +51,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     )
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that sessions share: Spark gives each session a folder of its own inside it."""
+    return checkpoint_root(spark).rsplit("/", 1)[0]
+
+
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Use the session's checkpoint folder, or ``fallback`` when the session names none."""
     sc = spark.sparkContext
@@ -81,8 +86,8 @@ def latest_version(spark: SparkSession, path: str) -> str | None:
 
 
 def work_path(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
-    """A path under the shared folder; ``fresh`` adds a unique leaf so runs never collide."""
+    """A path that later sessions find again or, if ``fresh``, a new one for this run's own tables."""
     pieces = ["wardlens", *[p.strip("/") for p in parts]]
     if fresh:
         pieces.append(uuid.uuid4().hex)
-    return checkpoint_root(spark) + "/" + "/".join(pieces)
+    return (checkpoint_root(spark) if fresh else shared_folder(spark)) + "/" + "/".join(pieces)
