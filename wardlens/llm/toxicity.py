@@ -67,7 +67,7 @@ def _bags(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.concatenate(rows), np.concatenate(columns), np.concatenate(shares)
 
 
-def train(texts: list[str | None], labels: list[int], share: float = 0.3, width: int = 4, epochs: int = 12,
+def train(texts: list[str | None], labels: list[int], share: float = 0.5, width: int = 4, epochs: int = 16,
           rate: float = 0.1, decay: float = 1e-3, seed: int = 3) -> Model:
     """Fit embeddings and softmax together by AdaGrad; ``share`` is the share of toxic texts to expect when scoring."""
     rng = np.random.default_rng(seed)
