@@ -13,9 +13,10 @@ from __future__ import annotations
 import itertools
 import json
 import random
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
+import numpy as np
+import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -24,6 +25,7 @@ from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlens.operators import trial_fits
 from wardlens.operators.features import FEATURES
 from wardlens.operators.positions import with_running_sum
 
@@ -39,19 +41,23 @@ class Candidate:
     def settings(self) -> str:
         return ", ".join(f"{k}={v}" for k, v in self.params)
 
-    def estimator(self, weight_col: str | None = None, max_memory_mb: int = 128):
+    def estimator(self, weight_col: str | None = None):
         p = dict(self.params)
-        # The node-group memory changes how many nodes each pass splits, not the trees.
-        common = dict(featuresCol="features", labelCol="label", seed=SEED, maxMemoryInMB=max_memory_mb)
+        common = dict(featuresCol="features", labelCol="label", seed=SEED)
         if self.family == "random_forest":
             return RandomForestClassifier(numTrees=p["trees"], maxDepth=p["depth"],
-                                          minInstancesPerNode=max(1, p["min_split"] // 2),
+                                          minInstancesPerNode=self.min_rows,
                                           weightCol=weight_col, **common)
         if self.family == "randomised_trees":
             return RandomForestClassifier(numTrees=p["trees"], maxDepth=p["depth"], bootstrap=False,
                                           weightCol=weight_col, **common)
         return GBTClassifier(maxIter=p["trees"], maxDepth=p["depth"], stepSize=p["rate"], **common)
 
+    @property
+    def min_rows(self) -> int:
+        """Fewest rows in a leaf: half of those that a node needs to be split."""
+        return max(1, dict(self.params).get("min_split", 2) // 2)
+
     @property
     def weighted(self) -> bool:
         return self.family != "gradient_boosting"
@@ -110,9 +116,19 @@ def require_two_classes(train: DataFrame) -> None:
         raise ValueError("training labels hold a single class; a likelihood model cannot be fitted")
 
 
+#: Rows that one task of a final fit reads at least: every task sends statistics of every tree node.
+FIT_PARTITION_ROWS = 50_000
+
+
+def fit_input(train: DataFrame) -> DataFrame:
+    """The model's inputs and targets of ``train`` in as few partitions as its size allows."""
+    few = max(1, -(-train.count() // FIT_PARTITION_ROWS))
+    return model_input(train).select("label", "risk_target", *[INPUT_PREFIX + c for c in FEATURES]).coalesce(few)
+
+
 def fit_classifier(train: DataFrame, candidate: Candidate) -> PipelineModel:
     require_two_classes(train)
-    data = model_input(train)
+    data = fit_input(train)
     if candidate.weighted:
         data = data.join(F.broadcast(class_weights(train)), "label")
     est = candidate.estimator("weight" if candidate.weighted else None)
@@ -192,65 +208,47 @@ def regression_metrics(scored: DataFrame, target: str = "target", prediction: st
 
 # ---- selection --------------------------------------------------------------------------------
 
-def fold_rows(sample: DataFrame, fold: int, t: int, n: int, n_splits: int = 3):
-    """(train, validate) rows of one expanding fold over the sample's time order (``rank``)."""
-    start = n - (n_splits - fold) * t
-    train = sample.where(F.col("rank") < start)
-    val = sample.where((F.col("rank") >= start) & (F.col("rank") < start + t))
-    return train, val
-
-
-def f1_of_class_one(model, rows: DataFrame) -> float:
-    """F1 of class 1 for a fitted tree model on rows with ``features`` and ``label``."""
-    likely = vector_to_array(F.col("probability")).getItem(1) > 0.5
-    c = classification_counts(model.transform(rows).withColumn("predicted", likely.cast("int"))).first()
-    p = c.tp / (c.tp + c.fp) if c.tp + c.fp else 0.0
-    r = c.tp / (c.tp + c.fn) if c.tp + c.fn else 0.0
-    return 2 * p * r / (p + r) if p + r else 0.0
-
-
-#: Rows in one partition of the tuning sample: fits run side by side, so each needs few tasks.
-FIT_PARTITION_ROWS = 50_000
+def trial_f1(candidate: Candidate, features: np.ndarray, label: np.ndarray, fold: int, n_splits: int) -> float:
+    """Class-1 F1 of ``candidate`` on one expanding fold of rows in time order; 0 if its training rows hold one class."""
+    size = len(label) // (n_splits + 1)
+    start = len(label) - (n_splits - fold) * size
+    features, label = features[:start + size], label[:start + size].astype(float)
+    train = np.arange(len(label)) < start
+    if len(np.unique(label[train])) < 2:
+        return 0.0
+    bins, p = trial_fits.binned(features, train), dict(candidate.params)
+    if candidate.family == "gradient_boosting":
+        scores = trial_fits.boosted_scores(bins, label, train, p["trees"], p["depth"], p["rate"], SEED)
+    else:
+        scores = trial_fits.forest_scores(bins, label, train, p["trees"], p["depth"], candidate.min_rows,
+                                          candidate.family == "random_forest", SEED)
+    return trial_fits.f1(label[~train], scores[~train] > 0.5)
 
 
-def select_model(sample: DataFrame, cands: list[Candidate] | None = None, n_splits: int = 3,
-                 parallelism: int = 8) -> DataFrame:
+def select_model(sample: DataFrame, cands: list[Candidate] | None = None, n_splits: int = 3) -> DataFrame:
     """Mean class-1 F1 of each candidate over expanding folds; the best (earliest on ties) is selected.
 
-    ``sample`` carries ``rank`` (0..n-1 in time order), the features and ``label``. Vectors and weights of each fold
-    are prepared once; then ``parallelism`` fits run at a time, each over few partitions."""
+    ``sample`` carries ``rank`` (0..n-1 in time order), the features and ``label``. Its size is bounded by the caller,
+    so every task gets all of it and runs one fit of one candidate on one fold."""
     cands = cands or candidates()
-    n = sample.count()
-    t = n // (n_splits + 1)
-    if t == 0:
+    spark = sample.sparkSession
+    rows = model_input(sample).select("rank", "label", *[INPUT_PREFIX + c for c in FEATURES]).toPandas()
+    rows = rows.sort_values("rank")
+    if len(rows) <= n_splits:
         raise ValueError("too few rows for time-series folds")
-    rows = assembler().transform(model_input(sample)).select("rank", "label", "features").persist()
-
-    def ready(df: DataFrame) -> DataFrame:
-        return df.coalesce(-(-n // FIT_PARTITION_ROWS)).persist()
-
-    folds = []
-    for k in range(n_splits):
-        train, val = fold_rows(rows, k, t, n, n_splits)
-        folds.append((ready(train.join(F.broadcast(class_weights(train)), "label")), ready(val),
-                      train.select("label").distinct().count() > 1))
-
-    def score(job: tuple[Candidate, int]) -> float:
-        candidate, fold = job
-        train, val, two_classes = folds[fold]
-        if not two_classes:
-            return 0.0
-        return f1_of_class_one(candidate.estimator("weight" if candidate.weighted else None).fit(train), val)
-
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        scores = list(pool.map(score, itertools.product(cands, range(n_splits))))
-    for df in (rows, *[part for fold in folds for part in fold[:2]]):
-        df.unpersist()
-    means = [sum(scores[i:i + n_splits]) / n_splits for i in range(0, len(scores), n_splits)]
+    shared = spark.sparkContext.broadcast((rows.iloc[:, 2:].to_numpy(float), rows["label"].to_numpy()))
+
+    def run(batches):
+        for batch in batches:
+            scores = [trial_f1(cands[i // n_splits], *shared.value, i % n_splits, n_splits) for i in batch["id"]]
+            yield pd.DataFrame({"id": batch["id"], "f1": scores})
+
+    jobs = len(cands) * n_splits
+    found = {r.id: r.f1 for r in spark.range(0, jobs, 1, jobs).mapInPandas(run, "id bigint, f1 double").collect()}
+    means = [sum(found[c * n_splits + k] for k in range(n_splits)) / n_splits for c in range(len(cands))]
     best = max(range(len(cands)), key=lambda i: (means[i], -i))
     table = [(c.family, c.settings, float(m), i == best) for i, (c, m) in enumerate(zip(cands, means))]
-    return sample.sparkSession.createDataFrame(
-        table, "family string, settings string, mean_f1 double, selected boolean")
+    return spark.createDataFrame(table, "family string, settings string, mean_f1 double, selected boolean")
 
 
 def candidate_from(row) -> Candidate:
@@ -271,7 +269,7 @@ def fit_regressor(train: DataFrame, boosted: bool = True) -> PipelineModel:
     else:
         est = RandomForestRegressor(featuresCol="features", labelCol="risk_target", numTrees=120, maxDepth=16,
                                     seed=SEED)
-    return Pipeline(stages=[assembler(), est]).fit(model_input(train).withColumn(
+    return Pipeline(stages=[assembler(), est]).fit(fit_input(train).withColumn(
         "risk_target", F.col("risk_target").cast("double")))
 
 

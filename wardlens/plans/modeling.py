@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,12 +62,14 @@ def train_models(spark: SparkSession, data_dir: str, root: str, version: str | N
     models.require_two_classes(train)
     selection = models.select_model(tuning_sample(train), cands).checkpoint()
     chosen = models.candidate_from(selection.where("selected").first())
-    classifier = models.fit_classifier(train, chosen)
+    with ThreadPoolExecutor(max_workers=2) as pool:  # the two final fits run side by side
+        fits = (pool.submit(models.fit_classifier, train, chosen),
+                pool.submit(models.fit_regressor, train, boosted_regressor))
+        classifier, regressor = (fit.result() for fit in fits)
     scored = models.probability_of_one(classifier, test).withColumn(
         "predicted", (F.col("probability_1") > 0.5).cast("int"))
     counts = models.classification_counts(scored).first()
     auc = models.roc_auc(scored, score="probability_1").first()
-    regressor = models.fit_regressor(train, boosted=boosted_regressor)
     reg = models.regression_metrics(models.predict_risk(regressor, test), target="risk_target",
                                     prediction="predicted_risk").first()
     head = train.agg(F.count(F.lit(1)).alias("n"), F.avg("label").alias("share"),
