@@ -116,14 +116,15 @@ def require_two_classes(train: DataFrame) -> None:
         raise ValueError("training labels hold a single class; a likelihood model cannot be fitted")
 
 
-#: Rows that one task of a final fit reads at least: every task sends statistics of every tree node.
-FIT_PARTITION_ROWS = 50_000
+#: Fewest rows for one task of a final fit: every task sends statistics of every tree node.
+FIT_PARTITION_ROWS = 5_000
 
 
 def fit_input(train: DataFrame) -> DataFrame:
-    """The model's inputs and targets of ``train`` in as few partitions as its size allows."""
-    few = max(1, -(-train.count() // FIT_PARTITION_ROWS))
-    return model_input(train).select("label", "risk_target", *[INPUT_PREFIX + c for c in FEATURES]).coalesce(few)
+    """The model's inputs and targets of ``train``, spread over at most one task per core."""
+    tasks = min(-(-train.count() // FIT_PARTITION_ROWS), train.sparkSession.sparkContext.defaultParallelism)
+    return model_input(train).select("label", "risk_target", *[INPUT_PREFIX + c for c in FEATURES]) \
+        .repartition(max(1, tasks))
 
 
 def fit_classifier(train: DataFrame, candidate: Candidate) -> PipelineModel:
