@@ -59,6 +59,15 @@ def test_line_dedup_cuts_later_copies(spark):
                    4: (None, 0), 5: ("", 0), 6: ("", 6)}
 
 
+def test_line_dedup_cuts_a_common_paragraph_from_unrelated_texts(spark):
+    rnd = random.Random(8)
+    shared = sentence(rnd, 60)
+    own = [(sentence(rnd, 9), sentence(rnd, 9)) for _ in range(30)]
+    docs = spark.createDataFrame([(i, f"{a}\n{shared}\n{b}") for i, (a, b) in enumerate(own)], SCHEMA)
+    out = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(docs).collect()}
+    assert out == {i: f"{a}\n{shared}\n{b}" if i == 0 else f"{a}\n{b}" for i, (a, b) in enumerate(own)}
+
+
 def test_alignment_pairs_equal_lines_in_order():
     rnd = random.Random(9)
     for _ in range(200):

@@ -1,8 +1,8 @@
 """Line-level deduplication by aligning overlapping documents.
 
-Two documents overlap when they share a rare line, or several lines of any
-frequency. Each line names the first document that holds it, so a line shared by
-a million documents gives a million links, not pairs. Every later document is
+Two documents overlap when they share a line of several words, however common it
+is. Each line names the first document that holds it, so a line shared by a
+million documents gives a million links, not pairs. Every later document is
 then aligned with the earlier ones it overlaps (patience diff on line hashes) and
 loses the blocks they have in common. The first holder of a line never loses it.
 """
@@ -81,12 +81,11 @@ def _align_pairs(pairs: DataFrame) -> DataFrame:
     return pairs.select("doc_id", "lines", "telling", "earlier").mapInArrow(run, f"doc_id {ids}, gone array<int>")
 
 
-def repeated_lines(docs: DataFrame, rare: int = 10, line_words: int = 5) -> DataFrame:
+def repeated_lines(docs: DataFrame, line_words: int = 5) -> DataFrame:
     """(doc_id, gone): indexes, from 0, of the lines that each document has in common with earlier documents.
 
-    ``rare`` is the number of documents up to which a single shared line shows an overlap; beyond it two lines with
-    the same first holder are needed. Lines of fewer than ``line_words`` words show nothing by themselves and only
-    go as part of a block. Documents are ordered by doc_id; rows that repeat a doc_id are read as one document."""
+    Lines of fewer than ``line_words`` words show no overlap by themselves and only go as part of a block.
+    Documents are ordered by doc_id; rows that repeat a doc_id are read as one document."""
     split = F.split(F.coalesce("text", F.lit("")), "\n")
     hashed = settled(docs.where("doc_id IS NOT NULL").select(
         "doc_id", F.transform(split, lambda x: F.xxhash64(x)).alias("lines"),
@@ -97,19 +96,17 @@ def repeated_lines(docs: DataFrame, rare: int = 10, line_words: int = 5) -> Data
     # Stored first, so that the join has plain shuffles on both sides and a very common line can be split.
     holders = settled(held.groupBy("line").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("first_id"))
                       .where("n > 1"))
-    pairs = (held.join(holders, "line").where("doc_id <> first_id")
-             .groupBy("doc_id", "first_id").agg(F.count(F.lit(1)).alias("shared"), F.min("n").alias("rarest"))
-             .where((F.col("rarest") <= rare) | (F.col("shared") > 1)).select("doc_id", "first_id"))
+    pairs = held.join(holders, "line").where("doc_id <> first_id").select("doc_id", "first_id").distinct()
     earlier = hashed.select(F.col("doc_id").alias("first_id"), F.col("lines").alias("earlier"))
     aligned = _align_pairs(pairs.join(earlier, "first_id").join(hashed, "doc_id"))
     return aligned.groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list("gone"))).alias("gone"))
 
 
-def remove_repeated_lines(docs: DataFrame, rare: int = 10, line_words: int = 5) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, line_words: int = 5) -> DataFrame:
     """``docs`` with the common blocks cut from later documents, and ``n_lines_removed``.
 
     A document without repeated lines keeps its text as it is."""
-    gone = repeated_lines(docs, rare, line_words).where(F.size("gone") > 0).select(
+    gone = repeated_lines(docs, line_words).where(F.size("gone") > 0).select(
         F.col("doc_id").alias("_cut_id"), F.col("gone").alias("_cut_lines"))
     kept = F.array_join(let(F.split("text", "\n"), lambda lines: F.transform(
         F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_cut_lines"), lambda i: F.get(lines, i))), "\n")
