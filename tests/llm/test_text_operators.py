@@ -77,6 +77,18 @@ def test_alignment_pairs_equal_lines_in_order():
         assert all(p[0] < q[0] and p[1] < q[1] for p, q in zip(pairs, pairs[1:]))
 
 
+def test_alignment_pairs_repeated_lines():
+    assert line_dedup.align([7, 1, 2, 1, 2, 8], [5, 1, 2, 1, 2, 6]) == [(1, 1), (2, 2), (3, 3), (4, 4)]
+
+
+def test_repeated_and_moved_passages_go():
+    """Lines 1 and 2 tell of an overlap; the short line 9 goes only beside one of them."""
+    telling = {1, 2}
+    assert line_dedup.common_lines([7, 1, 9, 8, 1, 9, 6, 9, 5], [3, 1, 9, 4], telling) == [1, 2, 4, 5]
+    assert line_dedup.common_lines([7, 1, 8], [3, 1, 4, 1, 5], telling) == [1]
+    assert line_dedup.common_lines([7, 2, 8, 1, 6], [3, 1, 4, 2, 5], telling) == [1, 3]
+
+
 def test_decontamination_finds_items(spark):
     rnd = random.Random(3)
     items = [(i, sentence(rnd, rnd.randint(20, 60))) for i in range(20)]

@@ -4,7 +4,7 @@ Two documents overlap when they share a line of several words, however common it
 is. Each line names the first document that holds it, so a line shared by a
 million documents gives a million links, not pairs. Every later document is
 then aligned with the earlier ones it overlaps (patience diff on line hashes) and
-loses the blocks they have in common. The first holder of a line never loses it.
+loses the blocks they have in common, also where it repeats or moves them. The first holder of a line never loses it.
 """
 
 from __future__ import annotations
@@ -20,11 +20,24 @@ from pyspark.sql import functions as F
 from wardlens.llm.text import let, settled
 
 
+def _numbered(lines: list) -> list[tuple]:
+    """Each line with the number of times it stood before."""
+    seen = Counter()
+    out = []
+    for line in lines:
+        out.append((line, seen[line]))
+        seen[line] += 1
+    return out
+
+
 def _anchors(a: list, b: list, lo: tuple[int, int], hi: tuple[int, int]) -> list[tuple[int, int]]:
-    """Longest increasing run of lines that occur once in both ranges."""
+    """Longest increasing run of lines that occur once in both ranges; without any, of equal occurrences of lines."""
     left, right = Counter(a[lo[0]:hi[0]]), Counter(b[lo[1]:hi[1]])
     place = {b[j]: j for j in range(lo[1], hi[1]) if right[b[j]] == 1}
     pairs = [(i, place[a[i]]) for i in range(lo[0], hi[0]) if left[a[i]] == 1 and a[i] in place]
+    if not pairs and left.keys() & right.keys():
+        place = {x: j for j, x in enumerate(_numbered(b[lo[1]:hi[1]]), lo[1])}
+        pairs = [(i, place[x]) for i, x in enumerate(_numbered(a[lo[0]:hi[0]]), lo[0]) if x in place]
     tops, heads, back = [], [], [-1] * len(pairs)
     for n, (_, j) in enumerate(pairs):
         at = bisect_left(tops, j)
@@ -38,7 +51,7 @@ def _anchors(a: list, b: list, lo: tuple[int, int], hi: tuple[int, int]) -> list
 
 
 def align(a: list, b: list) -> list[tuple[int, int]]:
-    """Index pairs of equal lines in order: common ends first, then between lines unique to both sides."""
+    """Index pairs of equal lines in order: common ends first, then between anchors."""
     matched, todo = [], [((0, 0), (len(a), len(b)))]
     while todo:
         (i, j), (m, n) = todo.pop()
@@ -56,7 +69,10 @@ def align(a: list, b: list) -> list[tuple[int, int]]:
 
 
 def common_lines(lines: list[int], earlier: list[int], telling: set[int]) -> list[int]:
-    """Indexes in ``lines`` of the aligned blocks that hold at least one telling line."""
+    """Indexes in ``lines`` of the blocks shared with ``earlier`` that hold at least one telling line.
+
+    Aligned blocks come first. A telling line left over, because it is repeated or stands in another order, goes with
+    the equal lines around it."""
     out, block, last = [], [], None
     for i, j in [*align(lines, earlier), (-9, -9)]:
         if last is not None and (i, j) != (last[0] + 1, last[1] + 1):
@@ -65,7 +81,17 @@ def common_lines(lines: list[int], earlier: list[int], telling: set[int]) -> lis
             block = []
         block.append(i)
         last = (i, j)
-    return out
+    gone, place = set(out), {x: j for j, x in reversed([*enumerate(earlier)])}
+    for i, line in enumerate(lines):
+        if i in gone or line not in telling or line not in place:
+            continue
+        for step in (-1, 1):
+            k, j = i + step, place[line] + step
+            while 0 <= k < len(lines) and 0 <= j < len(earlier) and k not in gone and lines[k] == earlier[j]:
+                gone.add(k)
+                k, j = k + step, j + step
+        gone.add(i)
+    return sorted(gone)
 
 
 def _align_pairs(pairs: DataFrame) -> DataFrame:
