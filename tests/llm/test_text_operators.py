@@ -126,6 +126,19 @@ def test_licenses_are_named_and_confirmed(spark):
     assert sorted((r.doc_id, r.line, r.family) for r in found) == [(100, 2, "mit"), (101, 1, "apache-2.0")]
 
 
+def test_licenses_without_licence_words(spark):
+    """Made-up texts around usual notices: short forms and other languages."""
+    rnd = random.Random(5)
+    rows = [(i, f"{sentence(rnd, 20)}\n{sentence(rnd, 9)}") for i in range(60)]
+    notices = {100: ("gpl", "Distributed under GPLv3."), 101: ("cc-by", "CC BY 4.0"), 102: ("apache-2.0", "Apache-2.0"),
+               103: ("proprietary", "Tous droits réservés."), 104: ("mit", "Veröffentlicht unter der MIT-Lizenz."),
+               105: ("gpl", "Este programa es software libre, distribuido bajo la Licencia Pública General de GNU.")}
+    rows += [(i, f"{sentence(rnd, 12)}\n{text}\n\n{sentence(rnd, 12)}") for i, (_, text) in notices.items()]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    found = licenses.find_licenses(docs, licenses.train(docs)).where("confirmed").collect()
+    assert sorted((r.doc_id, r.line, r.family) for r in found) == [(i, 2, f) for i, (f, _) in notices.items()]
+
+
 def test_derived_records_link_to_their_source(spark, scratch):
     page = "<html lang='en'><title>A &amp; B</title><script>no</script><p>One<br>two <a href='/x'>é</a></p></html>"
     pages = spark.createDataFrame([(1, "http://a/", page), (2, None, None)], "page_id long, url string, html string")

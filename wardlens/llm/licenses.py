@@ -1,9 +1,9 @@
 """Licence notices in documents, found by a trained paragraph classifier.
 
 A logistic regression over sparse word n-grams names the licence family of each
-paragraph that uses licence language, or "unknown". The probability a family must
-reach is calibrated on paragraphs that are no notices. A prediction counts as
-confirmed only if the paragraph also holds most of one of the family's templates.
+paragraph, or "unknown". The probability a family must reach is calibrated on
+ordinary paragraphs of the same texts. A prediction counts as confirmed only if
+the paragraph also holds most of one of the family's templates.
 
 Training data are the templates below, thinned and set into other text, against
 ordinary paragraphs. All steps are DataFrame operations and Spark's own models.
@@ -19,6 +19,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlens.llm.text import let
+
 UNKNOWN = "unknown"
 
 #: Short notices as projects write them, by licence family.
@@ -28,35 +30,60 @@ TEMPLATES = {
         "This project is licensed under the terms of the MIT license.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         "documentation files, to deal in the Software without restriction.",
+        "Publié sous licence MIT.",
+        "Veröffentlicht unter der MIT-Lizenz.",
+        "Publicado bajo la licencia MIT.",
     ),
     "apache-2.0": (
         "Licensed under the Apache License, Version 2.0.",
         "You may not use this file except in compliance with the License. You may obtain a copy of the License at "
         "http://www.apache.org/licenses/LICENSE-2.0",
+        "Apache-2.0",
+        "Distribué sous licence Apache, version 2.0.",
+        "Lizenziert unter der Apache-Lizenz, Version 2.0.",
+        "Distribuido bajo la licencia Apache, versión 2.0.",
     ),
     "gpl": (
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
         "Public License as published by the Free Software Foundation.",
+        "Distributed under GPLv3.",
+        "Distributed under GPLv2.",
+        "GPL-3.0",
+        "Ce programme est un logiciel libre, distribué sous la licence publique générale GNU.",
+        "Dieses Programm ist freie Software, lizenziert unter der GNU General Public License.",
+        "Este programa es software libre, distribuido bajo la Licencia Pública General de GNU.",
     ),
     "bsd": (
         "Use of this source code is governed by a BSD-style license.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
         "the following conditions are met.",
+        "BSD-3-Clause",
+        "Distribué sous licence BSD.",
+        "Veröffentlicht unter der BSD-Lizenz.",
+        "Distribuido bajo la licencia BSD.",
     ),
     "cc-by": (
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
         "Licensed under CC BY 4.0.",
         "Licensed under CC BY-SA 4.0.",
+        "CC BY 4.0",
+        "Cette œuvre est mise à disposition selon les termes de la licence Creative Commons Attribution 4.0 International.",
+        "Dieses Werk ist lizenziert unter einer Creative Commons Namensnennung 4.0 International Lizenz.",
+        "Esta obra está bajo una licencia de Creative Commons Reconocimiento 4.0 Internacional.",
     ),
     "cc-by-nc": (
         "Licensed under CC BY-NC 4.0.",
+        "CC BY-NC 4.0",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
     ),
     "proprietary": (
         "All rights reserved.",
         "No part of this publication may be reproduced or distributed without the prior written permission of the "
         "publisher.",
+        "Tous droits réservés.",
+        "Alle Rechte vorbehalten.",
+        "Todos los derechos reservados.",
     ),
 }
 
@@ -70,9 +97,12 @@ OTHER_USES = (
     "All seats are reserved for members of the foundation.",
     "Her rights were explained in the notice that the court published.",
     "The conditions of the source material are described in the next section.",
+    "Der Fahrer kam mit seiner neuen Lizenz und mit dem Bus unter der Brücke an.",
+    "Le permis et la licence de pêche sont distribués sous la halle du port.",
+    "La licencia de obra está bajo la mesa del alcalde.",
 )
 
-#: Every template contains one of these; a paragraph without any of them is unknown.
+#: A paragraph with one of these is listed even if no family can be named.
 LICENSE_LANGUAGE = r"(?i)licen[cs]e|rights reserved|redistribut|permission|without restriction"
 
 
@@ -110,13 +140,43 @@ def _examples(spark: SparkSession, ordinary: DataFrame, copies: int) -> DataFram
     return made.unionByName(ordinary.select(F.lit(0.0).alias("label"), "paragraph"))
 
 
+def _template_share(paragraph: Column, family: Column | None = None) -> Column:
+    """The largest share of a template's words that the paragraph holds, over one family's templates or all."""
+    templates = F.array(*[F.struct(F.lit(f).alias("family"), F.array_distinct(_words(F.lit(t))).alias("words"))
+                          for f, texts in TEMPLATES.items() for t in texts])
+    if family is not None:
+        templates = F.filter(templates, lambda t: t["family"] == family)
+    return let(_words(paragraph), lambda own: F.array_max(F.transform(
+        templates, lambda t: F.size(F.array_intersect(t["words"], own)) / F.size(t["words"]))))
+
+
+def _paragraphs(docs: DataFrame) -> DataFrame:
+    """Every line that has a word."""
+    def worded(line: Column) -> Column:
+        return line.rlike(r"[\p{L}\p{N}]")
+
+    def units(lines: Column) -> Column:
+        def at(line: Column, i: Column) -> Column:
+            return F.when(worded(line), F.transform(
+                F.array(F.lit(1)),
+                lambda n: F.struct((i + 1).alias("line"), n.alias("n_lines"),
+                                   F.array_join(F.slice(lines, i + 1, n), "\n").alias("paragraph")))
+            ).otherwise(F.array())
+
+        return F.flatten(F.transform(lines, at))
+
+    return docs.select("*", F.inline(let(F.split("text", "\n"), units))).drop("text")
+
+
 def train(docs: DataFrame, copies: int = 40, ordinary: int = 2000, false_alarms: float = 0.005) -> Classifier:
-    """Fit the classifier on the templates and at most ``ordinary`` documents' first paragraphs without licence words.
+    """Fit the classifier on the templates and on at most ``ordinary`` paragraphs of as many documents.
 
+    Paragraphs that hold most of a template are notices and are left out; those that only use licence words stay.
     ``false_alarms`` is the share of held-out ordinary paragraphs that may reach a family's threshold."""
     spark = docs.sparkSession
-    plain = (docs.select(F.substring_index("text", "\n", 1).alias("paragraph"))
-             .where(~F.col("paragraph").rlike(LICENSE_LANGUAGE)).limit(ordinary))
+    plain = (_paragraphs(docs.select("text").limit(ordinary)).select("paragraph")
+             .orderBy(F.xxhash64("paragraph"), "paragraph").limit(ordinary)
+             .where(_template_share(F.col("paragraph")) < 0.8))
     examples = _features(_examples(spark, plain, copies)).withColumn(
         "held_out", F.pmod(F.xxhash64("paragraph"), F.lit(5)) == 0).cache()
     model = LogisticRegression(regParam=0.001, elasticNetParam=0.5, maxIter=60, family="multinomial").fit(
@@ -132,28 +192,28 @@ def find_licenses(docs: DataFrame, classifier: Classifier, similarity: float = 0
     """One row per paragraph that reads like a licence notice: doc_id, line (from 1), family, probability, similarity
     and whether a template confirms the family.
 
-    A family below the calibrated threshold is reported as "unknown". ``similarity`` is the share of a template's
-    words and word pairs that a paragraph must hold. Null and empty texts give no rows."""
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "paragraph")) \
-        .where(F.col("paragraph").rlike(LICENSE_LANGUAGE))
-    scored = classifier.model.transform(_features(lines)).withColumn("p", vector_to_array("probability"))
+    Every line is judged. A family below the calibrated threshold is reported as "unknown". ``similarity`` is the share of a
+    template's words that a paragraph must hold. Null and empty texts give no rows."""
+    units = _paragraphs(docs.select("doc_id", "text", F.monotonically_increasing_id().alias("_row")))
+    # Exploded from an array of one, so that the filter below reads the probabilities and does not compute them anew.
+    scored = classifier.model.transform(_features(units)).select(
+        "_row", "doc_id", "line", "n_lines", "paragraph", F.explode(F.array(vector_to_array("probability"))).alias("p"))
     names = F.array(*[F.lit(f) for f in classifier.families])
     best = F.array_max(F.slice("p", 2, len(classifier.families)))
-    named = scored.select(
-        "doc_id", (F.col("line") + 1).alias("line"), "paragraph", best.alias("probability"),
-        F.get(names, (F.array_position("p", best) - 1).cast("int")).alias("family"))
-
-    def terms(text: Column) -> Column:
-        return F.transform(_words(text), lambda w: w)
-
-    own = terms(F.col("paragraph"))
-    templates = F.array(*[F.struct(F.lit(f).alias("family"), terms(F.lit(t)).alias("words"))
-                          for f, texts in TEMPLATES.items() for t in texts])
-    held = F.array_max(F.transform(
-        F.filter(templates, lambda t: t["family"] == F.col("family")),
-        lambda t: F.size(F.array_intersect(t["words"], "own")) / F.size(F.array_distinct(t["words"]))))
-    compared = named.withColumn("own", own).withColumn("similarity", F.coalesce(held, F.lit(0.0)))
     sure = F.col("probability") >= classifier.threshold
-    return compared.select(
-        "doc_id", "line", F.when(sure, F.col("family")).otherwise(UNKNOWN).alias("family"), "probability", "similarity",
-        (sure & (F.col("similarity") >= similarity)).alias("confirmed"), "paragraph")
+    named = scored.withColumn("probability", best).where(
+        sure | ((F.col("n_lines") == 1) & ((best > F.get("p", F.lit(0))) | F.col("paragraph").rlike(LICENSE_LANGUAGE)))
+    ).withColumn("family", F.get(names, (F.array_position("p", F.col("probability")) - 1).cast("int")))
+    compared = named.withColumn("similarity", _template_share(F.col("paragraph"), F.col("family")))
+    found = compared.groupBy("_row", "doc_id").agg(F.sort_array(F.collect_list(F.struct(
+        (~sure).alias("unsure"), (-F.col("similarity")).alias("unlike"), "n_lines", "line", "family", "probability",
+        "similarity", "paragraph"))).alias("found"))
+
+    def apart(kept: Column, x: Column) -> Column:
+        meets = F.exists(kept, lambda k: (k["line"] < x["line"] + x["n_lines"]) & (x["line"] < k["line"] + k["n_lines"]))
+        return F.when(meets, kept).otherwise(F.concat(kept, F.array(x)))
+
+    kept = F.aggregate("found", F.filter("found", lambda x: F.lit(False)), apart)
+    return found.select("doc_id", F.inline(kept)).select(
+        "doc_id", "line", F.when(F.col("unsure"), UNKNOWN).otherwise(F.col("family")).alias("family"), "probability",
+        "similarity", (~F.col("unsure") & (F.col("similarity") >= similarity)).alias("confirmed"), "paragraph")
