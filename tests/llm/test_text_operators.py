@@ -126,13 +126,15 @@ def test_licenses_are_named_and_confirmed(spark):
     assert sorted((r.doc_id, r.line, r.family) for r in found) == [(100, 2, "mit"), (101, 1, "apache-2.0")]
 
 
-def test_licenses_without_licence_words(spark):
-    """Made-up texts around usual notices: short forms and other languages."""
+def test_licenses_without_licence_words_and_over_several_lines(spark):
+    """Made-up texts around usual notices: short forms, other languages and a notice wrapped as in a source file."""
     rnd = random.Random(5)
     rows = [(i, f"{sentence(rnd, 20)}\n{sentence(rnd, 9)}") for i in range(60)]
     notices = {100: ("gpl", "Distributed under GPLv3."), 101: ("cc-by", "CC BY 4.0"), 102: ("apache-2.0", "Apache-2.0"),
                103: ("proprietary", "Tous droits réservés."), 104: ("mit", "Veröffentlicht unter der MIT-Lizenz."),
-               105: ("gpl", "Este programa es software libre, distribuido bajo la Licencia Pública General de GNU.")}
+               105: ("gpl", "Este programa es software libre, distribuido bajo la Licencia Pública General de GNU."),
+               106: ("bsd", " * Redistribution and use in source and binary forms, with or without\n * modification, are "
+                            "permitted provided that the following conditions\n * are met:")}
     rows += [(i, f"{sentence(rnd, 12)}\n{text}\n\n{sentence(rnd, 12)}") for i, (_, text) in notices.items()]
     docs = spark.createDataFrame(rows, SCHEMA)
     found = licenses.find_licenses(docs, licenses.train(docs)).where("confirmed").collect()

@@ -151,14 +151,29 @@ def _template_share(paragraph: Column, family: Column | None = None) -> Column:
 
 
 def _paragraphs(docs: DataFrame) -> DataFrame:
-    """Every line that has a word."""
+    """Every line that has a word, and from each shorter one on the run of lines that a wrapped notice could fill.
+
+    A run ends at a line without words, before a line longer than any template, or once it is that long itself."""
+    texts = [t for family in TEMPLATES.values() for t in family]
+    reach, most = max(map(len, texts)) * 5 // 4, max(len(t.split()) for t in texts)
+
     def worded(line: Column) -> Column:
         return line.rlike(r"[\p{L}\p{N}]")
 
+    def run(lines: Column, i: Column) -> Column:
+        def longer(got: Column, line: Column) -> Column:
+            fits = got["open"] & worded(line) & (F.length(line) < reach)
+            size = got["size"] + F.length(line)
+            return F.when(fits, F.struct((got["n"] + 1).alias("n"), size.alias("size"), (size < reach).alias("open"))) \
+                .otherwise(F.struct(got["n"].alias("n"), got["size"].alias("size"), F.lit(False).alias("open")))
+
+        start = F.struct(F.lit(0).alias("n"), F.lit(0).alias("size"), F.lit(True).alias("open"))
+        return F.aggregate(F.slice(lines, i + 1, most), start, longer, lambda got: got["n"])
+
     def units(lines: Column) -> Column:
         def at(line: Column, i: Column) -> Column:
             return F.when(worded(line), F.transform(
-                F.array(F.lit(1)),
+                F.array_distinct(F.array(F.lit(1), F.greatest(F.lit(1), run(lines, i)))),
                 lambda n: F.struct((i + 1).alias("line"), n.alias("n_lines"),
                                    F.array_join(F.slice(lines, i + 1, n), "\n").alias("paragraph")))
             ).otherwise(F.array())
@@ -192,7 +207,8 @@ def find_licenses(docs: DataFrame, classifier: Classifier, similarity: float = 0
     """One row per paragraph that reads like a licence notice: doc_id, line (from 1), family, probability, similarity
     and whether a template confirms the family.
 
-    Every line is judged. A family below the calibrated threshold is reported as "unknown". ``similarity`` is the share of a
+    Every line is judged, alone and with the lines after it, so a notice may be wrapped; of readings that overlap the
+    best is kept. A family below the calibrated threshold is reported as "unknown". ``similarity`` is the share of a
     template's words that a paragraph must hold. Null and empty texts give no rows."""
     units = _paragraphs(docs.select("doc_id", "text", F.monotonically_increasing_id().alias("_row")))
     # Exploded from an array of one, so that the filter below reads the probabilities and does not compute them anew.
