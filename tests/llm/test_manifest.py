@@ -52,7 +52,8 @@ def test_roots_and_proofs(spark, monkeypatch, span):
     monkeypatch.setattr(manifest, "SPAN", span)
     rng = random.Random(4)
     sizes = {"en": 37, "de": 1, None: 5, "é": 16, "fr": 17}
-    rows = [(i, rng.choice(["a", None, ""]), lang, rng.choice([None, i]), rng.choice([None, "", "naïve 😀\n", "x" * 9]))
+    texts = [None, "", "naïve 😀\n", "x" * 9]
+    rows = [(i, rng.choice(["a", None, ""]), lang, rng.choice([None, i]), rng.choice(texts))
             for i, lang in enumerate(lang for lang, n in sizes.items() for _ in range(n))]
     rows += [rows[3], (rows[3][0], "other", rows[3][2], 1, "same id, another text")]
     table = spark.createDataFrame([(*r, 0, None if r[3] is None else r[3] + (r[0] % 3 == 0)) for r in rows],

@@ -198,8 +198,9 @@ def mine(vectors: DataFrame, is_anchor: Column, positives: int = 5, negatives: i
         goals = [(*q, [(s, -(-percent[0] * s // 100), percent[1] * s // 100) for s in sorted(limits.get(q.vec_id, ()))
                        if s >= 0]) for q in queries]
         hard = _first(_found(blocks, goals, negatives, False), negatives)
+        hard = hard.withColumnsRenamed({"vec_id": "negative_id", "score": "negative_score"})
         near.select("anchor_id", F.col("vec_id").alias("positive_id"), F.col("score").alias("goal")).join(
-            hard.withColumnsRenamed({"vec_id": "negative_id", "score": "negative_score"}), ["anchor_id", "goal"]).select(
+            hard, ["anchor_id", "goal"]).select(
             "anchor_id", "positive_id", "rank", "negative_id", F.col("goal").alias("positive_score"),
             "negative_score").write.mode("append").parquet(folder)
     return vectors.sparkSession.read.parquet(folder)

@@ -211,7 +211,7 @@ def prove(rows: DataFrame, received: dict[str, str] | None = None, fields: Seque
     nothing = spark.createDataFrame([], "tree bigint, leaves bigint, step int, side string, digest string")
     heads = settled(_proofs(top_log, whole, nothing))
     above = heads.select(F.col("index").alias("tree"), F.col("own_leaves").alias("leaves"),
-                         F.posexplode("proof").alias("step", "s")).select("tree", "leaves", "step", "s.side", "s.digest")
+                         F.posexplode("proof").alias("step", "s")).select("tree", "leaves", "step", "s.*")
     proofs = _proofs(log, items, above)
     subroot = per_group(heads.select(F.col("index").alias("_tree"), "subroot"))
     checked = proofs.join(subroot, F.col("tree") == F.col("_tree")).select(
