@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import base64
 import os
 import tempfile
 
 import duckdb
 import pytest
 
+from wardlens.plans.tables import KEY_CONF
 from wardlens.session import build_session, ensure_checkpoint_dir
 
 PORTAL_TABLES = ("incident_reports", "area_centroids", "area_aliases", "crime_cases", "case_details",
@@ -23,6 +25,8 @@ def data_root() -> str:
 def spark():
     session = build_session(master="local[4]", shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
+    # A made-up key for the tests' case details.
+    session.conf.set(KEY_CONF, base64.b64encode(b"0123456789abcdef").decode())
     ensure_checkpoint_dir(session, tempfile.mkdtemp(prefix="wardlens-ckpt-", dir="/tmp"))
     yield session
     session.stop()

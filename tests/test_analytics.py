@@ -28,6 +28,7 @@ CASES = [
     (A.top_areas_job, Q.TOP_AREAS_SQL),
     (A.category_distribution_job, Q.CATEGORY_DISTRIBUTION_SQL),
     (A.hotspot_share_job, Q.HOTSPOT_SHARE_SQL),
+    (A.standardize_areas_job, Q.STANDARDIZE_AREAS_SQL),
     (A.dashboard_summary_job, Q.DASHBOARD_SUMMARY_SQL),
 ]
 

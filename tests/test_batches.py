@@ -1,20 +1,17 @@
 """The ordered batch jobs give what a change-by-change replay gives, on the regular and odd data."""
 
-import base64
-
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from tests.replay import replay_account_requests, replay_case_changes
-from wardlens.operators import accounts, tables
+from wardlens.operators import accounts, history, tables
 from wardlens.sources.tables import read_table
 
 
 
-def key(fill: bytes = b"k"):
+def key(fill: bytes = b"k") -> bytes:
     """A made-up 32-byte key for the test."""
-    return F.unbase64(F.lit(base64.b64encode(fill * 32).decode()))
+    return fill * 32
 
 
 def _pd(spark, d, name):
@@ -35,6 +32,11 @@ def test_case_batch_matches_replay(spark, request, folder):
     assert list(got.case_id) == list(want.case_id)
     for col in ("case_title", "crime_type", "area", "status", "investigator_name"):
         assert list(got[col].fillna("<null>")) == list(want[col].fillna("<null>")), col
+    # The periods that have not ended are the cases of the next snapshot.
+    periods = history.case_history(r("crime_cases"), r("case_changes"), r("portal_users"))
+    current = periods.where("end_reason IS NULL").select("case_id", "status", "investigator_name")
+    left = batch.cases.select(*current.columns)
+    assert current.exceptAll(left).isEmpty() and left.exceptAll(current).isEmpty()
     stored = tables.readable_details(batch.details, key()).toPandas()
     got_ids = sorted(stored.case_id.fillna(-1).astype(int))
     want_ids = sorted(-1 if v["case_id"] is None or pd.isna(v["case_id"]) else int(v["case_id"]) for v in det.values())
@@ -70,3 +72,31 @@ def test_encryption_round_trip_and_wrong_key(spark):
     row = tables.readable_details(stored, key()).collect()[0]
     assert (row.full_story, row.suspect_info, row.evidence_notes) == ("secret story", "", "")
     assert tables.readable_details(stored, key(b"x")).collect()[0].full_story == tables.UNREADABLE
+
+
+DETAILS = "detail_id long, case_id long, full_story string, suspect_info string, evidence_notes string, is_encrypted int"
+
+
+def test_rotation_moves_readable_texts_and_leaves_the_rest(spark):
+    """The texts are made up."""
+    old, new = key(b"o"), key(b"n")
+    plain = spark.createDataFrame([(1, 1, " kept as it is \n", "", None, 0), (2, 1, None, "", None, None),
+                                   (3, 2, "abc", "not a token", None, None), (4, None, "x", None, "y", 0)], DETAILS)
+    mine = tables.protect_details(plain.where("detail_id = 4"), old)
+    stored = plain.where("detail_id < 4").unionByName(mine).checkpoint()
+    moved = tables.rotate_details(stored, old, new).checkpoint()
+    rows = {r.detail_id: r for r in moved.collect()}
+    assert {i: r.outcome for i, r in rows.items()} == {1: "encrypted", 2: "empty", 3: "unreadable", 4: "rotated"}
+    assert rows[3][:6] == stored.where("detail_id = 3").first()[:6]
+    read = {r.detail_id: r.full_story for r in tables.readable_details(moved, new).collect()}
+    assert (read[1], read[4]) == (" kept as it is \n", "x")
+    assert {r.full_story for r in tables.readable_details(moved.where("detail_id IN (1, 4)"), old).collect()} == {
+        tables.UNREADABLE}
+    again = {r.detail_id: r for r in tables.rotate_details(moved.drop("outcome"), old, new).collect()}
+    assert again[1].full_story == rows[1].full_story and again[1].outcome == "unreadable"
+
+
+def test_no_plan_shows_a_key(spark, capsys):
+    tables.rotate_details(spark.createDataFrame([], DETAILS), key(b"o"), key(b"n")).explain("extended")
+    shown = capsys.readouterr().out
+    assert "aes_encrypt" in shown and not any(form in shown for form in ("nnnn", "6E6E6E", "6e6e6e", "bm5u"))

@@ -18,6 +18,7 @@ CASES = [
     (J.upsert_case_details_job, Q.UPSERT_CASE_DETAILS_SQL),
     (J.protect_case_details_job, Q.PROTECT_CASE_DETAILS_SQL),
     (J.insert_missing_job, Q.INSERT_MISSING_SQL),
+    (J.case_history_job, Q.CASE_HISTORY_SQL),
 ]
 
 

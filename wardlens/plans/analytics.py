@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.time import incident_hour
 from wardlens.operators import aggregates as agg
-from wardlens.operators import cleaning, combine, dashboard, hotspots
+from wardlens.operators import areas, cleaning, combine, dashboard, hotspots
+from wardlens.session import work_path
 from wardlens.sources.incidents import read_incidents, to_canonical
 from wardlens.sources.tables import read_table
 
@@ -167,3 +168,15 @@ def severity_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
     cats = clean_canonical(spark, data_dir).select("category").distinct()
     return cats.select("category", severity("category").alias("severity"))
+
+
+def standardize_areas_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The standard name of every spelling. Incidents and cases are written with it, all their rows and columns kept."""
+    out = work_path(spark, "standardize_areas", fresh=True)
+    incidents, cases = read_table(spark, data_dir, "incident_reports"), read_table(spark, data_dir, "crime_cases")
+    areas.standard_areas(incidents, cases, read_table(spark, data_dir, "area_centroids"),
+                         read_table(spark, data_dir, "area_aliases")).write.parquet(f"{out}/standard_areas")
+    standard = spark.read.parquet(f"{out}/standard_areas")
+    areas.with_standard_area(incidents, "area_name", standard).write.parquet(f"{out}/incident_reports")
+    areas.with_standard_area(cases, "area", standard).write.parquet(f"{out}/crime_cases")
+    return standard

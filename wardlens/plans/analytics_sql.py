@@ -173,3 +173,31 @@ UNION ALL SELECT 'monthly', month, CAST(row_number() OVER (ORDER BY month) AS IN
           FROM months
 UNION ALL SELECT 'top_areas', area, rank, CAST(incident_count AS DOUBLE) FROM areas
 UNION ALL SELECT 'categories', category, rank, CAST(incident_count AS DOUBLE) FROM cats"""
+
+
+def _cleaned(expr: str) -> str:
+    return f"coalesce(nullif({_strip(expr)}, ''), 'Unknown')"
+
+
+STANDARDIZE_AREAS_SQL = f"""
+WITH names AS (
+    SELECT area_name AS spelling, 1 AS old, 0 AS live FROM incident_reports
+    UNION ALL SELECT area, 0, 1 FROM crime_cases),
+spellings AS (
+    SELECT spelling, {_cleaned("spelling")} AS clean, sum(old) AS historical_rows, sum(live) AS live_rows
+    FROM names WHERE spelling IS NOT NULL GROUP BY spelling),
+targets AS (
+    SELECT lower({_cleaned("alias")}) AS alias, min({_cleaned("area")}) AS target FROM area_aliases
+    WHERE area IS NOT NULL GROUP BY 1),
+folded AS (
+    SELECT s.*, target, lower(coalesce(target, clean)) AS fold FROM spellings s LEFT JOIN targets t
+    ON lower(s.clean) = t.alias),
+official AS (SELECT lower({_cleaned("area")}) AS fold, min(area) AS name FROM area_centroids GROUP BY 1),
+common AS (
+    SELECT DISTINCT ON (fold) fold, clean AS name FROM (
+        SELECT fold, clean, sum(historical_rows + live_rows) AS n FROM folded WHERE fold = lower(clean) GROUP BY ALL)
+    ORDER BY fold, n DESC, clean),
+aliased AS (SELECT fold, min(target) AS name FROM folded GROUP BY fold)
+SELECT spelling, coalesce(o.name, c.name, a.name) AS standard_area, CAST(historical_rows AS BIGINT) AS historical_rows,
+       CAST(live_rows AS BIGINT) AS live_rows
+FROM folded f LEFT JOIN official o USING (fold) LEFT JOIN common c USING (fold) LEFT JOIN aliased a USING (fold)"""

@@ -8,29 +8,29 @@ folder and returns it read back from there.
 from __future__ import annotations
 
 import base64
-import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.operators import accounts, tables
+from wardlens.operators import accounts, history, tables
 from wardlens.session import work_path
 from wardlens.sources.tables import read_table, table_exists
 
-KEY_CONF = "spark.wardlens.details.key"
+#: Spark hides settings with "secret" in their name from its logs.
+KEY_CONF = "spark.wardlens.details.secret"
 EXAMPLE_VIEWER = 2
 
 
-def details_key(spark: SparkSession) -> Column:
-    """The caller's key for case-detail texts (base64 of 16, 24 or 32 bytes in ``spark.wardlens.details.key``).
-
-    Without one, a random key is made for this run only, so texts it encrypts
-    can be read back in the same run and by no one else."""
+def details_key(spark: SparkSession, key: bytes | None = None) -> bytes:
+    """``key`` or, without one, the session's key for case-detail texts: base64 of 16, 24 or 32 bytes in the setting
+    ``spark.wardlens.details.secret``. Texts stored under a key that nobody keeps are lost, so none is made up here."""
     configured = spark.conf.get(KEY_CONF, None)
-    raw = base64.b64decode(configured) if configured else os.urandom(32)
-    if len(raw) not in (16, 24, 32):
+    if key is None and not configured:
+        raise ValueError(f"no key for case details: pass one or set {KEY_CONF}")
+    key = key if key is not None else base64.b64decode(configured)
+    if len(key) not in (16, 24, 32):
         raise ValueError("the details key must be 16, 24 or 32 bytes")
-    return F.unbase64(F.lit(base64.b64encode(raw).decode("ascii")))
+    return key
 
 
 def _read(spark, data_dir, name):
@@ -92,9 +92,9 @@ def delete_cascade_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _write(details, f"{out}/case_details")
 
 
-def upsert_case_details_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_case_details_job(spark: SparkSession, data_dir: str, key: bytes | None = None) -> DataFrame:
     out = work_path(spark, "upsert_case_details", fresh=True)
-    key = details_key(spark)
+    key = details_key(spark, key)
     stored, _ = tables.upsert_case_details(
         _read(spark, data_dir, "case_details"), _read(spark, data_dir, "case_changes"),
         _read(spark, data_dir, "portal_users"), key)
@@ -102,16 +102,29 @@ def upsert_case_details_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.readable_details(written, key)
 
 
-def protect_case_details_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store plain detail texts encrypted under the session key and return the read view."""
+def protect_case_details_job(spark: SparkSession, data_dir: str, key: bytes | None = None) -> DataFrame:
+    """Store plain detail texts encrypted under the caller's key and return the read view."""
     out = work_path(spark, "protect_case_details", fresh=True)
-    key = details_key(spark)
+    key = details_key(spark, key)
     details = _read(spark, data_dir, "case_details")
     stored = _write(tables.protect_details(details, key), f"{out}/case_details")
     # Rows encrypted before this run keep their is_encrypted flag and open only under their own key.
     return tables.readable_details(stored, key)
 
 
+def rotate_details_key(details: DataFrame, old_key: bytes, new_key: bytes) -> DataFrame:
+    """Write ``details`` under ``new_key`` to a new folder, and the rows that ``old_key`` cannot open apart.
+
+    Returns every row's outcome and its texts as they read with the new key."""
+    spark = details.sparkSession
+    out = work_path(spark, "rotate_details_key", fresh=True)
+    stored = _write(tables.rotate_details(details, details_key(spark, old_key), details_key(spark, new_key)),
+                    f"{out}/case_details")
+    stored.where(F.col("outcome") == "unreadable").write.parquet(f"{out}/unreadable")
+    coded = stored.withColumn("is_encrypted", F.coalesce("is_encrypted", F.lit(1)))
+    return tables.readable_details(coded, new_key, "outcome")
+
+
 def append_audit_log_job(spark: SparkSession, data_dir: str, audit_path: str | None = None) -> DataFrame:
     new_rows = tables.append_audit_log(_read(spark, data_dir, "audit_log"), _read(spark, data_dir, "case_changes"),
                                        _read(spark, data_dir, "portal_users"))
@@ -125,7 +138,7 @@ def insert_missing_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_case_changes(spark: SparkSession, data_dir: str, out_dir: str, applied_path: str | None = None,
-                       audit_path: str | None = None) -> DataFrame:
+                       audit_path: str | None = None, key: bytes | None = None) -> DataFrame:
     """Apply the change batch of ``data_dir`` and write the next snapshots under ``out_dir``.
 
     ``applied_path`` holds change ids applied by earlier runs; the ids of this
@@ -135,7 +148,7 @@ def apply_case_changes(spark: SparkSession, data_dir: str, out_dir: str, applied
     batch = tables.apply_case_changes(
         _read(spark, data_dir, "crime_cases"), _read(spark, data_dir, "case_details"),
         _read(spark, data_dir, "case_changes"), _read(spark, data_dir, "portal_users"),
-        details_key(spark), _read(spark, data_dir, "audit_log"), applied)
+        details_key(spark, key), _read(spark, data_dir, "audit_log"), applied)
     batch.details.write.parquet(f"{out_dir}/case_details")
     batch.rejected.write.parquet(f"{out_dir}/rejected_changes")
     batch.audit.write.mode("append").parquet(audit_path or f"{out_dir}/audit_log")
@@ -144,8 +157,14 @@ def apply_case_changes(spark: SparkSession, data_dir: str, out_dir: str, applied
     return cases
 
 
-def apply_case_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return apply_case_changes(spark, data_dir, work_path(spark, "apply_case_changes", fresh=True))
+def apply_case_changes_job(spark: SparkSession, data_dir: str, key: bytes | None = None) -> DataFrame:
+    return apply_case_changes(spark, data_dir, work_path(spark, "apply_case_changes", fresh=True), key=key)
+
+
+def case_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each case stayed open, under investigation or closed, and with whom."""
+    return history.case_history(_read(spark, data_dir, "crime_cases"), _read(spark, data_dir, "case_changes"),
+                                _read(spark, data_dir, "portal_users"))
 
 
 def apply_account_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:

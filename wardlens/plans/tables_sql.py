@@ -122,3 +122,42 @@ SELECT (SELECT max(u_id) FROM portal_users) + row_number() OVER (ORDER BY reques
        un AS username, role, area AS assigned_area, 0 AS login_attempts, CAST(NULL AS TIMESTAMPTZ) AS locked_until,
        CAST(NULL AS TIMESTAMPTZ) AS last_login, requested_at AS created_at
 FROM fresh"""
+
+
+CASE_HISTORY_SQL = "WITH " + _CHANGES + f"""
+adds AS (
+    SELECT changed_at, change_id, {sanitize_sql("coalesce(case_title, 'Untitled')", 100)} AS title,
+           {sanitize_sql("coalesce(area, '')", 50)} AS area,
+           {sanitize_sql("coalesce(investigator_name, 'Unknown')", 100)} AS inv
+    FROM ch WHERE op = 'add' AND actor_role IN ('Admin', 'SHO', 'Inspector')),
+born AS (
+    SELECT case_id, NULL AS t, -1 AS id, status, investigator_name AS inv, created_at AS ts FROM crime_cases
+    UNION ALL
+    SELECT (SELECT max(case_id) FROM crime_cases) + row_number() OVER (ORDER BY changed_at, change_id),
+           changed_at, change_id, 'Open', inv, changed_at
+    FROM adds WHERE title <> '' AND area <> ''),
+later AS (
+    SELECT c.case_id, c.op, c.changed_at AS ts, c.change_id AS id, coalesce(c.status, 'Open') AS status,
+           {sanitize_sql("coalesce(c.investigator_name, '')", 100)} AS inv, c.actor_role,
+           bool_or(c.op = 'delete' AND c.actor_role = 'Admin') OVER (
+               PARTITION BY c.case_id ORDER BY c.changed_at, c.change_id) AS gone
+    FROM ch c JOIN born b ON c.case_id = b.case_id
+         AND (b.t IS NULL OR c.changed_at > b.t OR (c.changed_at = b.t AND c.change_id > b.id))),
+ends AS (SELECT case_id, min(ts) AS gone_at FROM later WHERE op = 'delete' AND actor_role = 'Admin' GROUP BY case_id),
+states AS (
+    SELECT case_id, 0 AS later, ts AS sort_at, id, status, inv, ts FROM born
+    UNION ALL
+    SELECT case_id, 1, ts, id, status, inv, ts FROM later
+    WHERE op = 'update' AND NOT gone AND actor_role IN ('Admin', 'SHO', 'Inspector')
+      AND status IN ('Open', 'Closed', 'Under Investigation')),
+marked AS (
+    SELECT *, later = 0 OR status IS DISTINCT FROM lag(status) OVER w OR inv IS DISTINCT FROM lag(inv) OVER w AS starts
+    FROM states WINDOW w AS (PARTITION BY case_id ORDER BY later, sort_at, id)),
+periods AS (
+    SELECT case_id, row_number() OVER w AS version, status, inv, ts, lead(later) OVER w AS next,
+           lead(ts) OVER w AS next_at
+    FROM marked WHERE starts WINDOW w AS (PARTITION BY case_id ORDER BY later, sort_at, id))
+SELECT case_id, CAST(version AS INT) AS version, status, inv AS investigator_name, ts AS valid_from,
+       CASE WHEN next IS NOT NULL THEN next_at ELSE gone_at END AS valid_to,
+       CASE WHEN next IS NOT NULL THEN 'update' WHEN gone_at IS NOT NULL THEN 'delete' END AS end_reason
+FROM periods LEFT JOIN ends USING (case_id)"""
