@@ -23,9 +23,7 @@ def _held_out() -> Column:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability that each document is toxic, learnt from the labels outside the held-out fifth."""
     docs = _table(spark, data_dir, "documents")
-    labels = _table(spark, data_dir, "labels").select("doc_id", "toxic").where(~_held_out() & F.col("toxic").isNotNull())
-    model = toxicity.fit(docs.select("doc_id", "text").join(labels, "doc_id"))
-    return toxicity.score(docs, model).select(
+    return toxicity.score(docs, toxicity.fit(docs, _table(spark, data_dir, "labels").where(~_held_out()))).select(
         "doc_id", F.coalesce(_held_out(), F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

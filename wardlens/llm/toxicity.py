@@ -105,15 +105,19 @@ def train(texts: list[str | None], labels: list[int], share: float = 0.5, width:
     return Model((embedding @ difference * scale).astype(np.float32), float(bias[1] - bias[0]))
 
 
-def fit(labelled: DataFrame, per_class: int = 2000) -> Model:
-    """Train on at most ``per_class`` toxic and as many other rows of (doc_id, text, toxic), picked by hash of doc_id.
-
-    Without rows of both kinds every text scores near the one known kind."""
-    rows = []
-    for label in (0, 1):
-        own = labelled.where(F.col("toxic") == label)
-        chosen = own.select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class)
-        rows += [(r.text, label) for r in chosen.collect()]
+def fit(docs: DataFrame, labels: DataFrame, per_class: int = 2000) -> Model:
+    """Train on the texts of at most ``per_class`` toxic and as many other labels (doc_id, toxic), picked by hash of id.
+
+    The ids are picked first, so only the chosen texts leave the scan. An id that repeats stands for its first text.
+    Without texts of both kinds every text scores near the one known kind."""
+    picked = [r for label in (0, 1) for r in labels.where(F.col("toxic") == label).select(
+        "doc_id", F.col("toxic").cast("int").alias("toxic")).distinct().orderBy(
+        F.xxhash64("doc_id"), "doc_id").limit(per_class).collect()]
+    ids = docs.schema["doc_id"].dataType.simpleString()
+    chosen = docs.sparkSession.createDataFrame(picked, f"doc_id {ids}, toxic int")
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "toxic").agg(
+        F.min("text").alias("text"))
+    rows = [(r.text, r.toxic) for r in sorted(texts.collect(), key=lambda r: (r.toxic, str(r.doc_id)))]
     if not rows or len({label for _, label in rows}) < 2:
         return Model(np.zeros(1 << BUCKET_BITS, np.float32), 5.0 if rows and rows[0][1] else -5.0)
     return train([t for t, _ in rows], [label for _, label in rows])
