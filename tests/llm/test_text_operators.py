@@ -156,3 +156,20 @@ def test_derived_records_link_to_their_source(spark, scratch):
         assert body.encode()[:size].decode() == r.block and body[len(r.block):] == "\r\n"
     derivatives.write_archive(records, f"{scratch}/warc")
     assert spark.read.text(f"{scratch}/warc").where("value = 'WARC/1.1'").count() == 4
+
+
+def test_other_licences_and_denials_are_not_taken_for_a_known_one(spark):
+    notices = {
+        "Licensed under the GNU Lesser General Public License, version 3.": "lgpl",
+        "This work is licensed under the GNU Affero General Public License, version 3.": "agpl",
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.": "cc-by-nd",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "cc-by-sa",
+        "Licensed under the Mozilla Public License, Version 2.0.": "mpl-2.0",
+        "This project is not licensed under the terms of the MIT license.": None,
+        "This project is licensed under the terms of the MIT license.": "mit",
+        "Licensed under the Apache License, Version 2.0.": "apache-2.0",
+    }
+    rnd = random.Random(6)
+    docs = spark.createDataFrame([*enumerate(notices), *[(i, sentence(rnd, 30)) for i in range(50, 90)]], SCHEMA)
+    found = licenses.find_licenses(docs, licenses.train(docs)).where("confirmed").collect()
+    assert {r.doc_id: r.family for r in found} == {i: f for i, f in enumerate(notices.values()) if f}

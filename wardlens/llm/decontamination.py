@@ -46,12 +46,13 @@ def _blocks(radius: int) -> Column:
 
 
 def find_items(docs: DataFrame, benchmark: DataFrame, shingle: int = 5, similarity: float = 0.8,
-               radius: int = 20) -> DataFrame:
+               radius: int = 20, per_text: bool = False) -> DataFrame:
     """(doc_id, item_id, similarity, distance, start_word, n_words): the best window for each item in a document.
 
     ``similarity`` compares shingles of ``shingle`` words, each weighing as often as it occurs. ``radius`` bounds the
     bits in which fingerprints of such windows differ. Null and empty texts, and items shorter than a shingle, match
-    nothing."""
+    nothing. If an id repeats with other texts, the best window of all of them is returned or, with ``per_text``, one row
+    per text with its hash as ``text_hash``."""
     items = settled(benchmark.where("item_id IS NOT NULL").select("item_id", tokens(F.col("text")).alias("tokens"))
                     .select("item_id", F.size("tokens").alias("n_words"),
                             window_hashes(F.col("tokens"), shingle).alias("grams")))
@@ -60,19 +61,20 @@ def find_items(docs: DataFrame, benchmark: DataFrame, shingle: int = 5, similari
         places = F.broadcast(places)
 
     grams = window_hashes(tokens(F.col("text")), shingle)
-    read = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
-    windows = (read.select("doc_id", F.posexplode(grams).alias("at", "gram")).join(places, "gram")
-               .select("doc_id", F.greatest(F.col("at") - F.col("offset"), F.lit(0)).alias("start_word"), "n_words")
-               .groupBy("doc_id").agg(F.collect_set(F.struct("start_word", "n_words")).alias("windows")))
+    read = docs.where("doc_id IS NOT NULL").select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    row = ["doc_id", "text_hash"]
+    windows = (read.select(*row, F.posexplode(grams).alias("at", "gram")).join(places, "gram")
+               .select(*row, F.greatest(F.col("at") - F.col("offset"), F.lit(0)).alias("start_word"), "n_words")
+               .groupBy(*row).agg(F.collect_set(F.struct("start_word", "n_words")).alias("windows")))
     # Only documents with a shared shingle are read again, for the rest of their windows.
     framed = settled(
-        read.join(settled(windows), "doc_id").select("doc_id", "windows", grams.alias("grams"))
-        .select("doc_id", F.explode(F.transform("windows", lambda w: F.struct(
+        read.join(settled(windows), row).select(*row, "windows", grams.alias("grams"))
+        .select(*row, F.explode(F.transform("windows", lambda w: F.struct(
             w["start_word"].alias("start_word"), w["n_words"].alias("n_words"),
             F.slice("grams", w["start_word"] + 1, w["n_words"] - (shingle - 1)).alias("grams")))).alias("w"))
-        .select("doc_id", "w.*").dropDuplicates(["doc_id", "start_word", "n_words"]))
+        .select(*row, "w.*").dropDuplicates([*row, "start_word", "n_words"]))
 
-    place = ["doc_id", "start_word", "n_words"]
+    place = [*row, "start_word", "n_words"]
     seen = _with_simhash(framed.select(*place, F.explode("grams").alias("gram")), place)
     known = _with_simhash(items.select("item_id", "n_words", F.explode("grams").alias("gram")), ["item_id", "n_words"])
     block = _blocks(radius).alias("block")
@@ -89,13 +91,16 @@ def find_items(docs: DataFrame, benchmark: DataFrame, shingle: int = 5, similari
     scored = weights.groupBy(*pair).agg(
         (F.sum(F.least("a", "b")) / F.sum(F.greatest("a", "b"))).alias("similarity")).where(
         F.col("similarity") >= similarity)
-    best = scored.groupBy("doc_id", "item_id").agg(F.max(F.struct(
+    whose = row if per_text else ["doc_id"]
+    best = scored.groupBy(*whose, "item_id").agg(F.max(F.struct(
         "similarity", (-F.col("distance")).alias("d"), (-F.col("start_word")).alias("s"), "n_words")).alias("best"))
-    return best.select("doc_id", "item_id", "best.similarity", (-F.col("best.d")).alias("distance"),
+    return best.select(*whose, "item_id", "best.similarity", (-F.col("best.d")).alias("distance"),
                        (-F.col("best.s")).alias("start_word"), "best.n_words")
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, shingle: int = 5, similarity: float = 0.8) -> DataFrame:
     """``docs`` without those that contain a benchmark item; columns unchanged."""
-    found = find_items(docs, benchmark, shingle, similarity).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    found = find_items(docs, benchmark, shingle, similarity, per_text=True).select(
+        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
+    same = (docs["doc_id"] == F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_hash"))
+    return docs.join(found, same, "left_anti")

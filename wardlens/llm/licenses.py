@@ -3,7 +3,8 @@
 A logistic regression over sparse word n-grams names the licence family of each
 paragraph, or "unknown". The probability a family must reach is calibrated on
 ordinary paragraphs of the same texts. A prediction counts as confirmed only if
-the paragraph also holds most of one of the family's templates.
+the paragraph also holds most of one of the family's templates, and no word that
+names another licence or takes the statement back.
 
 Training data are the templates below, thinned and set into other text, against
 ordinary paragraphs. All steps are DataFrame operations and Spark's own models.
@@ -54,6 +55,25 @@ TEMPLATES = {
         "Dieses Programm ist freie Software, lizenziert unter der GNU General Public License.",
         "Este programa es software libre, distribuido bajo la Licencia Pública General de GNU.",
     ),
+    "lgpl": (
+        "Licensed under the GNU Lesser General Public License, version 3.",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+        "Public License as published by the Free Software Foundation.",
+        "Distributed under LGPLv3.",
+        "LGPL-3.0",
+    ),
+    "agpl": (
+        "Licensed under the GNU Affero General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General "
+        "Public License as published by the Free Software Foundation.",
+        "Distributed under AGPLv3.",
+        "AGPL-3.0",
+    ),
+    "mpl-2.0": (
+        "Licensed under the Mozilla Public License, version 2.0.",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "MPL-2.0",
+    ),
     "bsd": (
         "Use of this source code is governed by a BSD-style license.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
@@ -66,12 +86,21 @@ TEMPLATES = {
     "cc-by": (
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
         "Licensed under CC BY 4.0.",
-        "Licensed under CC BY-SA 4.0.",
         "CC BY 4.0",
         "Cette œuvre est mise à disposition selon les termes de la licence Creative Commons Attribution 4.0 International.",
         "Dieses Werk ist lizenziert unter einer Creative Commons Namensnennung 4.0 International Lizenz.",
         "Esta obra está bajo una licencia de Creative Commons Reconocimiento 4.0 Internacional.",
     ),
+    "cc-by-sa": (
+        "Licensed under CC BY-SA 4.0.",
+        "CC BY-SA 4.0",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    ),
+    "cc-by-nd": (
+        "Licensed under CC BY-ND 4.0.",
+        "CC BY-ND 4.0",
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+    ),
     "cc-by-nc": (
         "Licensed under CC BY-NC 4.0.",
         "CC BY-NC 4.0",
@@ -102,6 +131,10 @@ OTHER_USES = (
     "La licencia de obra está bajo la mesa del alcalde.",
 )
 
+#: Words that make another licence of a notice, or none. Unless the template has them too, they rule it out.
+DECISIVE = ("lesser", "library", "affero", "mozilla", "eclipse", "sharealike", "sa", "noderivatives", "noderivs", "nd",
+            "noncommercial", "nc", "not", "never", "no", "nicht", "kein", "keine", "pas", "aucune", "nunca", "ninguna")
+
 #: A paragraph with one of these is listed even if no family can be named.
 LICENSE_LANGUAGE = r"(?i)licen[cs]e|rights reserved|redistribut|permission|without restriction"
 
@@ -141,13 +174,22 @@ def _examples(spark: SparkSession, ordinary: DataFrame, copies: int) -> DataFram
 
 
 def _template_share(paragraph: Column, family: Column | None = None) -> Column:
-    """The largest share of a template's words that the paragraph holds, over one family's templates or all."""
+    """The largest share of a template's words that the paragraph holds, over one family's templates or all.
+
+    A template does not count if the paragraph has a decisive word that it lacks."""
     templates = F.array(*[F.struct(F.lit(f).alias("family"), F.array_distinct(_words(F.lit(t))).alias("words"))
                           for f, texts in TEMPLATES.items() for t in texts])
     if family is not None:
         templates = F.filter(templates, lambda t: t["family"] == family)
-    return let(_words(paragraph), lambda own: F.array_max(F.transform(
-        templates, lambda t: F.size(F.array_intersect(t["words"], own)) / F.size(t["words"]))))
+    decisive = F.array(*[F.lit(w) for w in DECISIVE])
+
+    def share(own: Column) -> Column:
+        turns = F.array_intersect(own, decisive)
+        return F.array_max(F.transform(templates, lambda t: F.when(
+            F.size(F.array_except(turns, t["words"])) > 0, F.lit(0.0)).otherwise(
+            F.size(F.array_intersect(t["words"], own)) / F.size(t["words"]))))
+
+    return let(_words(paragraph), share)
 
 
 def _paragraphs(docs: DataFrame) -> DataFrame:

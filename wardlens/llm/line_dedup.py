@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.llm.text import let, settled
+from wardlens.llm.text import let, row_key, settled
 
 
 def _numbered(lines: list) -> list[tuple]:
@@ -100,43 +100,45 @@ def _align_pairs(pairs: DataFrame) -> DataFrame:
             columns = [batch.column(c).to_pylist() for c in ("lines", "telling", "earlier")]
             gone = [common_lines(lines, earlier, {x for x, t in zip(lines, telling) if t})
                     for lines, telling, earlier in zip(*columns)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(gone, pa.list_(pa.int32()))],
-                                             ["doc_id", "gone"])
+            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(gone, pa.list_(pa.int32()))],
+                                             ["key", "gone"])
 
-    ids = pairs.schema["doc_id"].dataType.simpleString()
-    return pairs.select("doc_id", "lines", "telling", "earlier").mapInArrow(run, f"doc_id {ids}, gone array<int>")
+    keys = pairs.schema["key"].dataType.simpleString()
+    return pairs.select("key", "lines", "telling", "earlier").mapInArrow(run, f"key {keys}, gone array<int>")
 
 
 def repeated_lines(docs: DataFrame, line_words: int = 5) -> DataFrame:
-    """(doc_id, gone): indexes, from 0, of the lines that each document has in common with earlier documents.
+    """(key, gone): indexes, from 0, of the lines that each document has in common with earlier documents.
 
     Lines of fewer than ``line_words`` words show no overlap by themselves and only go as part of a block.
-    Documents are ordered by doc_id; rows that repeat a doc_id are read as one document."""
+    ``key`` is the document's :func:`row_key`, which also gives the order: by doc_id, and among rows that repeat an id by
+    a hash of their text. Rows equal in both are one document. Documents without an id take no part."""
     split = F.split(F.coalesce("text", F.lit("")), "\n")
     hashed = settled(docs.where("doc_id IS NOT NULL").select(
-        "doc_id", F.transform(split, lambda x: F.xxhash64(x)).alias("lines"),
+        row_key().alias("key"), F.transform(split, lambda x: F.xxhash64(x)).alias("lines"),
         F.transform(split, lambda x: x.rlike(r"([^ \t-\r]+[ \t-\r]+){%d}[^ \t-\r]" % (line_words - 1))).alias("telling"))
-        .dropDuplicates(["doc_id"]))
-    held = hashed.select("doc_id", F.explode(F.array_distinct(F.filter(
+        .dropDuplicates(["key"]))
+    held = hashed.select("key", F.explode(F.array_distinct(F.filter(
         F.arrays_zip("lines", "telling"), lambda x: x["telling"]))["lines"]).alias("line"))
     # Stored first, so that the join has plain shuffles on both sides and a very common line can be split.
-    holders = settled(held.groupBy("line").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("first_id"))
+    holders = settled(held.groupBy("line").agg(F.count(F.lit(1)).alias("n"), F.min("key").alias("first"))
                       .where("n > 1"))
-    pairs = held.join(holders, "line").where("doc_id <> first_id").select("doc_id", "first_id").distinct()
-    earlier = hashed.select(F.col("doc_id").alias("first_id"), F.col("lines").alias("earlier"))
-    aligned = _align_pairs(pairs.join(earlier, "first_id").join(hashed, "doc_id"))
-    return aligned.groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list("gone"))).alias("gone"))
+    pairs = held.join(holders, "line").where("key <> first").select("key", "first").distinct()
+    earlier = hashed.select(F.col("key").alias("first"), F.col("lines").alias("earlier"))
+    aligned = _align_pairs(pairs.join(earlier, "first").join(hashed, "key"))
+    return aligned.groupBy("key").agg(F.array_distinct(F.flatten(F.collect_list("gone"))).alias("gone"))
 
 
-def remove_repeated_lines(docs: DataFrame, line_words: int = 5) -> DataFrame:
-    """``docs`` with the common blocks cut from later documents, and ``n_lines_removed``.
+def remove_repeated_lines(docs: DataFrame, line_words: int = 5, count_col: str = "n_lines_removed") -> DataFrame:
+    """``docs`` with the common blocks cut from later documents, and the number of cut lines in ``count_col``.
 
-    A document without repeated lines keeps its text as it is."""
+    A document without repeated lines keeps its text as it is, and so do null and empty texts. An empty table stays
+    empty."""
     gone = repeated_lines(docs, line_words).where(F.size("gone") > 0).select(
-        F.col("doc_id").alias("_cut_id"), F.col("gone").alias("_cut_lines"))
+        F.col("key").alias("_cut_key"), F.col("gone").alias("_cut_lines"))
     kept = F.array_join(let(F.split("text", "\n"), lambda lines: F.transform(
         F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_cut_lines"), lambda i: F.get(lines, i))), "\n")
     text = F.when(F.col("_cut_lines").isNull(), F.col("text")).otherwise(kept)
-    return docs.join(gone, docs["doc_id"] == gone["_cut_id"], "left").select(
+    return docs.join(gone, row_key() == gone["_cut_key"], "left").select(
         *[text.alias("text") if c == "text" else docs[c] for c in docs.columns],
-        F.coalesce(F.size("_cut_lines"), F.lit(0)).alias("n_lines_removed"))
+        F.coalesce(F.size("_cut_lines"), F.lit(0)).alias(count_col))

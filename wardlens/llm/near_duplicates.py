@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.llm.components import components
-from wardlens.llm.text import settled
+from wardlens.llm.text import row_key, settled
 
 
 def fingerprint(text: str | None, shingle_words: int = 3) -> int:
@@ -117,6 +117,16 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, crowd: int =
 
 
 def keep_first_of_groups(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """``docs`` without the near-duplicates of a document with a smaller doc_id; columns unchanged."""
-    later = near_duplicate_groups(docs, shingle_words).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(later, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group of near-duplicates, the one with the smallest doc_id; columns unchanged.
+
+    Rows that repeat an id with another text are judged by their own text, and of equal rows one stays."""
+    keys = settled(near_duplicate_groups(docs.select(row_key().alias("doc_id"), "text"), shingle_words).select(
+        F.col("doc_id").alias("_key"), (F.col("doc_id") == F.col("component_id")).alias("_first")))
+    later = keys.where(~F.col("_first")).select("_key").distinct()
+    repeated = settled(keys.where("_first").groupBy("_key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+                       .select("_key"))
+    kept = docs.withColumn("_key", row_key()).join(later, "_key", "left_anti")
+    if repeated.isEmpty():
+        return kept.select(*docs.columns)
+    return kept.join(repeated, "_key", "left_anti").unionByName(
+        kept.join(repeated, "_key", "left_semi").dropDuplicates(["_key"])).select(*docs.columns)

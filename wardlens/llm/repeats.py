@@ -140,8 +140,8 @@ def _compare(phrases: DataFrame) -> tuple[DataFrame, DataFrame]:
     # Stored first, so that the join has plain shuffles on both sides and a very common core can be split.
     cores = settled(phrases.groupBy("core").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("core"))
     shared = settled(phrases.join(cores, "core"))
-    wholes = shared.groupBy("core", "whole").agg(
-        F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "at", "first", "last")).alias("one"))
+    wholes = settled(shared.groupBy("core", "whole").agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "at", "first", "last")).alias("one")))
     repeated = shared.join(wholes.where("n > 1").select("core", "whole"), ["core", "whole"])
     mixed = wholes.groupBy("core").agg(F.count(F.lit(1)).alias("kinds"), F.min("n").alias("rarest")).where(
         "kinds > 1 AND rarest = 1").select("core")
