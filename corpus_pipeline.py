@@ -22,8 +22,8 @@ def drop_poor_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the lines they share with earlier ones; a document left without words goes."""
-    cut = line_dedup.remove_repeated_lines(docs)
-    return cut.where((F.col("n_lines_removed") == 0) | F.col("text").rlike(r"[^ \t-\r]")).select(*docs.columns)
+    cut = line_dedup.remove_repeated_lines(docs, count_col="_lines_cut")
+    return cut.where((F.col("_lines_cut") == 0) | F.col("text").rlike(r"[^ \t-\r]")).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
