@@ -29,6 +29,7 @@ CASES = [
     (A.category_distribution_job, Q.CATEGORY_DISTRIBUTION_SQL),
     (A.hotspot_share_job, Q.HOTSPOT_SHARE_SQL),
     (A.standardize_areas_job, Q.STANDARDIZE_AREAS_SQL),
+    (A.incident_spikes_job, Q.INCIDENT_SPIKES_SQL),
     (A.dashboard_summary_job, Q.DASHBOARD_SUMMARY_SQL),
 ]
 

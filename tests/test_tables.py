@@ -19,6 +19,7 @@ CASES = [
     (J.protect_case_details_job, Q.PROTECT_CASE_DETAILS_SQL),
     (J.insert_missing_job, Q.INSERT_MISSING_SQL),
     (J.case_history_job, Q.CASE_HISTORY_SQL),
+    (J.access_review_job, Q.ACCESS_REVIEW_SQL),
 ]
 
 

@@ -22,6 +22,7 @@ CASES = [
     (J.risk_target_job, Q.RISK_TARGET_SQL),
     (J.time_series_folds_job, Q.TIME_SERIES_FOLDS_SQL),
     (J.export_aggregates_job, Q.EXPORT_AGGREGATES_SQL),
+    (J.model_input_drift_job, Q.MODEL_INPUT_DRIFT_SQL),
 ]
 
 

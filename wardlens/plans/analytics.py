@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.time import incident_hour
 from wardlens.operators import aggregates as agg
-from wardlens.operators import areas, cleaning, combine, dashboard, hotspots
+from wardlens.operators import areas, cleaning, combine, dashboard, hotspots, monitoring
 from wardlens.session import work_path
 from wardlens.sources.incidents import read_incidents, to_canonical
 from wardlens.sources.tables import read_table
@@ -180,3 +180,7 @@ def standardize_areas_job(spark: SparkSession, data_dir: str) -> DataFrame:
     areas.with_standard_area(incidents, "area_name", standard).write.parquet(f"{out}/incident_reports")
     areas.with_standard_area(cases, "area", standard).write.parquet(f"{out}/crime_cases")
     return standard
+
+
+def incident_spikes_job(spark: SparkSession, data_dir: str, min_count: int = 5) -> DataFrame:
+    return monitoring.incident_spikes(clean_enriched(spark, data_dir), min_count)

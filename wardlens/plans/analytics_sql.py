@@ -201,3 +201,16 @@ aliased AS (SELECT fold, min(target) AS name FROM folded GROUP BY fold)
 SELECT spelling, coalesce(o.name, c.name, a.name) AS standard_area, CAST(historical_rows AS BIGINT) AS historical_rows,
        CAST(live_rows AS BIGINT) AS live_rows
 FROM folded f LEFT JOIN official o USING (fold) LEFT JOIN common c USING (fold) LEFT JOIN aliased a USING (fold)"""
+
+INCIDENT_SPIKES_SQL = "WITH " + CLEAN_CTE + """,
+monthly AS (
+    SELECT area, category, date_trunc('month', incident_ts)::DATE AS month, count(*) AS n FROM enriched GROUP BY ALL),
+before AS (
+    SELECT m.area, m.category, m.month, m.n, coalesce(sum(p.n), 0) AS s, coalesce(sum(p.n * p.n), 0) AS q
+    FROM monthly m LEFT JOIN monthly p ON p.area = m.area AND p.category = m.category AND p.month < m.month
+         AND p.month >= m.month - INTERVAL 12 MONTH
+    GROUP BY ALL)
+SELECT area, category, month, n AS incident_count, s / 12 AS mean_before, sqrt(12 * q - s * s) / 12 AS sd_before
+FROM before
+WHERE n >= 5 AND month >= (SELECT min(month) FROM monthly) + INTERVAL 12 MONTH AND 12 * n > s
+  AND (12 * n - s) * (12 * n - s) > 9 * (12 * q - s * s)"""

@@ -12,9 +12,10 @@ import base64
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.operators import accounts, history, tables
+from wardlens.operators import access, accounts, history, tables
 from wardlens.session import work_path
 from wardlens.sources.tables import read_table, table_exists
+from wardlens.streaming.lockouts import login_lockouts_batch
 
 #: Spark hides settings with "secret" in their name from its logs.
 KEY_CONF = "spark.wardlens.details.secret"
@@ -174,3 +175,23 @@ def apply_account_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
                                             _read(spark, data_dir, "audit_log"))
     batch.audit.write.mode("append").parquet(f"{out}/audit_log")
     return _write(batch.users, f"{out}/portal_users")
+
+
+def access_review_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every account did against its rights; the breaches and hidden changes themselves are written apart."""
+    out = work_path(spark, "access_review", fresh=True)
+    users, audit = _read(spark, data_dir, "portal_users"), _read(spark, data_dir, "audit_log")
+    changes = _read(spark, data_dir, "case_changes")
+    breaches = _write(access.breaches(audit, users), f"{out}/breaches")
+    hidden = _write(access.hidden_changes(changes, _read(spark, data_dir, "crime_cases"), users), f"{out}/hidden_changes")
+    return access.access_review(users, audit, changes, breaches, hidden)
+
+
+def login_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sessions that logins opened, with their use; requests outside any session are written apart."""
+    requests = _read(spark, data_dir, "api_requests")
+    outcomes, _ = login_lockouts_batch(requests, _read(spark, data_dir, "account_requests"),
+                                       _read(spark, data_dir, "portal_users"))
+    sessions, uncovered = access.login_sessions(outcomes, requests)
+    uncovered.write.parquet(f"{work_path(spark, 'login_sessions', fresh=True)}/uncovered_requests")
+    return sessions

@@ -161,3 +161,29 @@ SELECT case_id, CAST(version AS INT) AS version, status, inv AS investigator_nam
        CASE WHEN next IS NOT NULL THEN next_at ELSE gone_at END AS valid_to,
        CASE WHEN next IS NOT NULL THEN 'update' WHEN gone_at IS NOT NULL THEN 'delete' END AS end_reason
 FROM periods LEFT JOIN ends USING (case_id)"""
+
+ACCESS_REVIEW_SQL = """
+WITH entries AS (
+    SELECT a.*, u.role FROM audit_log a LEFT JOIN portal_users u ON a.user_id = u.u_id
+    WHERE a.status = 'SUCCESS' AND a.user_id IS NOT NULL),
+used AS (
+    SELECT user_id, count(*) AS n, max(logged_at) AS last_at, count(*) FILTER (
+        WHERE (action IN ('DELETE_CASE', 'ADD_USER', 'DELETE_USER', 'UNLOCK_USER', 'VIEW_LOGS')
+               AND coalesce(role, '') <> 'Admin')
+           OR (action IN ('VIEW_CASES', 'ADD_CASE', 'UPDATE_CASE', 'VIEW_DETAILS', 'SAVE_DETAILS')
+               AND coalesce(role, '') NOT IN ('Admin', 'SHO', 'Inspector'))) AS breaches
+    FROM entries GROUP BY user_id),
+ch AS (SELECT DISTINCT change_id, op, case_id, acting_user_id FROM case_changes),
+hidden AS (
+    SELECT acting_user_id AS user_id, count(*) AS n FROM ch JOIN crime_cases c USING (case_id)
+    LEFT JOIN portal_users u ON ch.acting_user_id = u.u_id
+    WHERE op IN ('update', 'delete', 'save_details')
+      AND NOT coalesce(u.role = 'Admin' OR (u.role IN ('SHO', 'Inspector') AND u.assigned_area = c.area), false)
+    GROUP BY acting_user_id),
+everyone AS (
+    SELECT u_id AS user_id FROM portal_users UNION SELECT user_id FROM used
+    UNION SELECT acting_user_id FROM case_changes WHERE acting_user_id IS NOT NULL)
+SELECT e.user_id, u.role, coalesce(s.n, 0) AS action_count, s.last_at AS last_action_at,
+       coalesce(s.breaches, 0) AS breach_count, coalesce(h.n, 0) AS hidden_changes
+FROM everyone e LEFT JOIN portal_users u ON e.user_id = u.u_id LEFT JOIN used s ON e.user_id = s.user_id
+     LEFT JOIN hidden h ON e.user_id = h.user_id"""

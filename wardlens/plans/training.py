@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.operators import aggregates as agg
-from wardlens.operators import cleaning, features, splits
+from wardlens.operators import cleaning, features, monitoring, splits
 from wardlens.session import new_version, work_path
 from wardlens.sources.tables import read_table
 
@@ -140,3 +140,8 @@ def export_aggregates_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_aggregate_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read an exported aggregate back; quoted empty fields stay empty strings, bare ones are null."""
     return spark.read.option("header", True).option("nullValue", "\u0000").schema(schema).csv(path)
+
+
+def model_input_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each month of live cases differs from the rows that the models are trained on."""
+    return monitoring.model_input_drift(train_part(spark, data_dir), read_table(spark, data_dir, "crime_cases"))

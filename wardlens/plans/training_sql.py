@@ -131,3 +131,26 @@ FROM train WHERE year IS NOT NULL GROUP BY area, year, month"""
 
 SEVERITY_SCORE_SQL = "WITH " + CLEAN_CTE + " SELECT category, " + _SEVERITY.format(col="category") + \
     " AS severity FROM (SELECT DISTINCT category FROM clean)"
+
+MODEL_INPUT_DRIFT_SQL = "WITH " + BASE_CTE + """,
+cases AS (
+    SELECT date_trunc('month', timezone('UTC', created_at))::DATE AS live_month, area, crime_type AS category,
+           hour(timezone('UTC', created_at)) AS hour, isodow(timezone('UTC', created_at)) - 1 AS day_of_week
+    FROM crime_cases WHERE created_at IS NOT NULL),
+old AS (""" + " UNION ALL ".join(
+    f"SELECT '{f}' AS field, {f}::VARCHAR AS value, count(*) / (SELECT count(*) FROM train) AS share FROM train GROUP BY 2"
+    for f in ("area", "category", "hour", "day_of_week")) + """),
+live AS (""" + " UNION ALL ".join(
+    f"SELECT live_month, '{f}' AS field, {f}::VARCHAR AS value, count(*) AS n FROM cases GROUP BY 1, 3"
+    for f in ("area", "category", "hour", "day_of_week")) + """),
+months AS (SELECT live_month, field, sum(n)::BIGINT AS case_count FROM live GROUP BY ALL),
+both_sides AS (
+    SELECT m.live_month, m.field, m.case_count, o.value, o.share FROM months m JOIN old o USING (field)
+    UNION ALL
+    SELECT m.live_month, m.field, m.case_count, l.value, 0 FROM months m JOIN live l USING (live_month, field)
+    WHERE NOT EXISTS (SELECT 1 FROM old o WHERE o.field = l.field AND o.value IS NOT DISTINCT FROM l.value))
+SELECT b.live_month, b.field, b.case_count, sum(abs(coalesce(l.n, 0) / b.case_count - b.share)) / 2 AS distance,
+       coalesce(sum(l.n) FILTER (WHERE b.share = 0), 0) / b.case_count AS unseen_share
+FROM both_sides b LEFT JOIN live l ON l.live_month = b.live_month AND l.field = b.field
+     AND l.value IS NOT DISTINCT FROM b.value
+GROUP BY b.live_month, b.field, b.case_count"""
