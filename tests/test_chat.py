@@ -1,9 +1,12 @@
 """Message taggers over whole message tables, against plain one-message-at-a-time statements."""
 
 import datetime as dt
+import random
+from difflib import get_close_matches
 
 import pytest
 
+from wardlens.functions.similarity import CloseNames
 from wardlens.operators import text
 from wardlens.plans import chat
 from wardlens.sources.tables import read_table
@@ -73,3 +76,23 @@ def test_sanitize_text_matches_plain_statement(spark, folder, texts):
     from wardlens.functions.text import sanitize_text
     out = {r.message_id: r.c for r in df.select("message_id", sanitize_text("text").alias("c")).collect()}
     assert out == {1: "alert(1) Central", 2: ""}
+
+
+def test_fifty_thousand_areas(spark):
+    """Made-up areas and questions; long lists give what short ones give."""
+    many = [f"Sector {i:05d}" for i in range(50_000)]
+    expected = {"how is sector 04711 today": ("Sector 04711", "name"), "walk in northgaet": ("Northgate", "fuzzy"),
+                "old town and town": ("Old Town", "name"), "the docks": ("Harbour", "alias"), "nothing here": (None, None)}
+    aliases = [*ALIASES, *[(f"block {i}", many[i]) for i in range(1000)]]
+    got = text.tag_area(messages(spark, expected), AREAS + many, aliases).orderBy("message_id").collect()
+    assert [(r.area, r.matched_by) for r in got] == list(expected.values())
+
+
+def test_closest_name_is_that_of_difflib():
+    rng = random.Random(3)
+    names = ["".join(rng.choices("abcdeé ", k=rng.randint(1, 9))) for _ in range(300)]
+    for cutoff in (0.4, 0.82):
+        close = CloseNames(names, cutoff)
+        for _ in range(300):
+            word = "".join(rng.choices("abcdefé ", k=rng.randint(0, 9)))
+            assert close.best(word) == next(iter(get_close_matches(word, names, 1, cutoff)), None), word

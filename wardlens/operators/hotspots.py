@@ -85,17 +85,20 @@ def _offset(area: F.Column, idx: F.Column, axis: str, spread: float, seed: int)
     return (unit * 2.0 - 1.0) * F.lit(spread)
 
 
-def heatmap_points(tiered: DataFrame, max_points: int = 12000, spread: float = 0.012,
-                   per_points: int = 5000, max_per_area: int = 3, seed: int = 42) -> DataFrame:
-    """Map points: k = min(3, count // 5000 + 1) per cell, jittered, then thinned to ``max_points``."""
+def area_points(tiered: DataFrame, spread: float = 0.012, per_points: int = 5000, max_per_area: int = 3,
+                seed: int = 42) -> DataFrame:
+    """Map points: k = min(3, count // 5000 + 1) per cell, each moved a little from the centroid."""
     k = F.least(F.lit(max_per_area), F.floor(F.col("incident_count") / per_points).cast("int") + 1)
     pts = tiered.withColumn("point_index", F.explode(F.sequence(F.lit(1), k)))
-    pts = pts.select(
+    return pts.select(
         "area", F.col("point_index").cast("int").alias("point_index"),
         F.round(F.col("lat") + _offset(F.col("area"), F.col("point_index"), "lat", spread, seed), 5).alias("lat"),
         F.round(F.col("lng") + _offset(F.col("area"), F.col("point_index"), "lng", spread, seed), 5).alias("lng"),
         "intensity", "tier", "incident_count", "live_count", "top_category")
-    return thin_points(pts, max_points)
+
+
+def heatmap_points(tiered: DataFrame, max_points: int = 12000) -> DataFrame:
+    return thin_points(area_points(tiered), max_points)
 
 
 def thin_points(points: DataFrame, max_points: int) -> DataFrame:

@@ -121,9 +121,14 @@ FIT_PARTITION_ROWS = 50_000
 
 
 def fit_input(train: DataFrame) -> DataFrame:
-    """The model's inputs and targets of ``train`` in as few partitions as its size allows."""
+    """The model's inputs and targets of ``train`` in as few partitions as its size allows.
+
+    Rows have a fixed place, so the same rows always give the same model. ``slot_weight`` makes the rows of a slot count
+    as one together."""
     few = max(1, -(-train.count() // FIT_PARTITION_ROWS))
-    return model_input(train).select("label", "risk_target", *[INPUT_PREFIX + c for c in FEATURES]).coalesce(few)
+    columns = ["label", "risk_target", "slot_weight", *[INPUT_PREFIX + c for c in FEATURES]]
+    weighted = train.withColumn("slot_weight", F.lit(1.0) / F.greatest("density", F.lit(1)))
+    return model_input(weighted).select(*columns).repartition(few, *columns).sortWithinPartitions(*columns)
 
 
 def fit_classifier(train: DataFrame, candidate: Candidate) -> PipelineModel:
@@ -262,10 +267,14 @@ def candidate_from(row) -> Candidate:
 # ---- regressor --------------------------------------------------------------------------------
 
 def fit_regressor(train: DataFrame, boosted: bool = True) -> PipelineModel:
-    """Risk regressor on ``risk_target``: boosted trees (100, depth 6, rate 0.08), or a forest (120, depth 16)."""
+    """Risk regressor on ``risk_target``: boosted trees (100, depth 6, rate 0.08), or a forest (120, depth 16).
+
+    Half of a row's target says whether its slot was dense in the training part. Training rows lie in dense slots far
+    more often than later rows do, because they make them dense. The boosted trees therefore count each slot once and
+    fit the absolute error, by which they are judged."""
     if boosted:
         est = GBTRegressor(featuresCol="features", labelCol="risk_target", maxIter=100, maxDepth=6, stepSize=0.08,
-                           seed=SEED)
+                           lossType="absolute", weightCol="slot_weight", seed=SEED)
     else:
         est = RandomForestRegressor(featuresCol="features", labelCol="risk_target", numTrees=120, maxDepth=16,
                                     seed=SEED)

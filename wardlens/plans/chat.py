@@ -18,15 +18,17 @@ EXAMPLE_MONTH_AS_OF = dt.datetime(2025, 3, 1, 0, 0)
 
 def fitted_lexicons(spark: SparkSession, data_dir: str, base: DataFrame | None = None):
     """(known areas, incident classes, aliases): fitted area and category values of the training
-    part and the alias table, each a bounded dimension."""
+    part and the alias table."""
     train = features.train_rows(base) if base is not None else train_part(spark, data_dir)
     enc = features.encode_categories(train)
-    rows = text.bounded_values(enc, ["kind", "value"], limit=2 * text.MAX_LEXICON)
+    rows = enc.select("kind", "value").collect()
     areas = [r.value for r in rows if r.kind == "area"]
     classes = [r.value for r in rows if r.kind == "category"]
-    aliases = [(r.alias, r.area) for r in text.bounded_values(read_table(spark, data_dir, "area_aliases"),
-                                                                ["alias", "area"])]
-    return areas, classes, aliases
+    return areas, classes, alias_pairs(spark, data_dir)
+
+
+def alias_pairs(spark: SparkSession, data_dir: str) -> list[tuple[str, str]]:
+    return [tuple(r) for r in read_table(spark, data_dir, "area_aliases").select("alias", "area").dropna().collect()]
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,9 +16,11 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlens.operators import answers, backtest, hotspots, models, risk, splits
 from wardlens.operators import features as feat
-from wardlens.operators import models, risk, splits
 from wardlens.operators.positions import with_positions
+from wardlens.plans.analytics import heatmap_cells_job
+from wardlens.plans.chat import EXAMPLE_HOUR_AS_OF, alias_pairs
 from wardlens.plans.training import clean_incidents, export_aggregates, feature_table, train_part
 from wardlens.session import work_path
 from wardlens.sources.metrics import metrics_report
@@ -26,6 +28,7 @@ from wardlens.sources.tables import read_table
 
 TUNING_ROWS = 40000
 EXAMPLE_AS_OF = dt.datetime(2025, 3, 1, 12, 0)
+OUTLOOK_FROM = dt.datetime(2025, 3, 1)
 
 STAT_NAMES = ("encoders", "slots", "threshold", "area_frequency", "reference_year", "monthly", "area_totals",
               "top_category", "monthly_average", "latest_trend")
@@ -131,6 +134,12 @@ def select_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.select_model(tuning_sample(train))
 
 
+def yearly_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the likelihood model holds up over time: each year scored by a model of the years before."""
+    return backtest.yearly_backtest(clean_incidents(spark, data_dir).checkpoint(),
+                                    read_table(spark, data_dir, "area_centroids"))
+
+
 def _test_rows(spark, data_dir):
     feats, _ = feature_table(spark, data_dir)
     return feats.where(F.col("split") == "test")
@@ -249,114 +258,34 @@ def area_month_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
                       .alias("expected_incidents"))
 
 
-# ---- answering questions -----------------------------------------------------------------------
-
-ANSWER_SCHEMA_COLUMNS = (
-    "message_id", "intent", "area", "category", "hour", "month", "probability", "probability_tier", "risk_score",
-    "risk_level", "confidence", "trend_label", "safety_score", "expected_incidents", "historical_total",
-    "top_category", "live_case_title", "live_investigator", "explanation", "warnings")
-
-
-def answer_messages(messages: DataFrame, bundle: models.Bundle, cases: DataFrame, aliases: list) -> DataFrame:
-    """One structured answer per message: intent, area, category, hour, month, and for risk questions the
-    model probability, tier, blended risk score, safety score, expected incidents and an explanation.
+# ---- the map and messages ------------------------------------------------------------------------
 
-    Missing time parts come from the message's own ``sent_at``. Safest-time
-    questions score six candidate hours; every scenario is scored in one pass."""
-    from wardlens.operators import text
-    from wardlens.functions.time import weekday_monday0
+def map_risk_outlook_job(spark: SparkSession, data_dir: str, as_of: dt.datetime = OUTLOOK_FROM,
+                         hours: int = 168) -> DataFrame:
+    """How likely incidents are at every point of the hotspot map, hour by hour from ``as_of`` on."""
+    bundle = ensure_bundle(spark, data_dir)
+    cells = heatmap_cells_job(spark, data_dir).checkpoint()
+    points = hotspots.area_points(hotspots.with_tiers(cells))
+    hour = F.explode(F.sequence(F.lit(0), F.lit(hours - 1)))
+    scenarios = points.select("area", "point_index", F.col("lat").alias("point_lat"), F.col("lng").alias("point_lng"),
+                              F.col("top_category").alias("category"), hour.alias("_h")).withColumn(
+        "time", F.lit(as_of).cast("timestamp") + F.make_interval(hours=F.col("_h")))
+    rows = risk.request_features(scenarios, bundle_statistics(bundle), bundle.statistics["gazetteer"], as_of)
+    scored = models.probability_of_one(bundle.classifier, rows.withColumn("lat", F.col("point_lat")).withColumn(
+        "lng", F.col("point_lng")))
+    return scored.select("area", "point_index", F.col("time").alias("hour_start"), "lat", "lng", "category",
+                         F.col("probability_1").alias("probability"),
+                         risk.probability_tier(F.col("probability_1")).alias("tier"))
+
+
+def answer_messages_job(spark: SparkSession, data_dir: str, as_of: dt.datetime = EXAMPLE_HOUR_AS_OF) -> DataFrame:
+    """An answer to every chat message, in words and as fields."""
+    bundle = ensure_bundle(spark, data_dir)
+    return answers.answer_messages(read_table(spark, data_dir, "chat_messages"), bundle, bundle_statistics(bundle),
+                                   read_table(spark, data_dir, "crime_cases"), alias_pairs(spark, data_dir), as_of)
 
-    stats = bundle_statistics(bundle)
-    enc = text.bounded_values(stats.encoders, ["kind", "value"], limit=2 * text.MAX_LEXICON)
-    areas = [r.value for r in enc if r.kind == "area"]
-    classes = [r.value for r in enc if r.kind == "category"]
-    tagged = text.area_tags(messages, areas, aliases)
-    intent, out_area, safest = text.intent_columns(F.col("q"), F.col("area"))
-    tagged = tagged.select("message_id", "text", "sent_at", "q", "matched_by", F.col("warned").alias("area_warned"),
-                           intent.alias("intent"), out_area.alias("area"), safest.alias("safest_time"),
-                           F.col("area").alias("_tagged_area"))
-    tagged = text.category_tags(tagged, classes)
-    lq = text.lowered(F.col("text"))
-    asked_hour = text.hour_from_text(lq)
-    asked_month = text.month_from_text(lq)
-    tagged = tagged.select(
-        "*", F.coalesce(asked_hour, F.hour("sent_at")).cast("int").alias("asked_hour"),
-        asked_hour.isNull().alias("hour_warned"),
-        F.coalesce(asked_month, F.month("sent_at")).cast("int").alias("month"),
-        F.year("sent_at").cast("int").alias("year"), weekday_monday0("sent_at").alias("day_of_week"))
-    risky = tagged.where(F.col("intent") == "risk_analysis")
-    # Candidate hours: the asked hour, or the six travel hours plus noon for safest-time questions.
-    hours = F.when(F.col("safest_time"), F.array(*[F.lit(h) for h in (*risk.SAFEST_HOURS, 12)])) \
-        .otherwise(F.array(F.col("asked_hour")))
-    cand = risky.select("message_id", "area", "category", "year", "month", "day_of_week", "safest_time",
-                        "asked_hour", F.explode(hours).alias("hour"))
-    scored = models.probability_of_one(bundle.classifier, risk.scenario_features(cand, stats,
-                                                                                 bundle.statistics["gazetteer"]))
-    pick = scored.groupBy("message_id").agg(
-        F.min_by(F.struct(F.col("probability_1").alias("p"), F.col("hour").alias("h")),
-                 F.when(F.col("hour").isin(*risk.SAFEST_HOURS) | ~F.col("safest_time"),
-                        F.struct("probability_1", "hour"))).alias("_best"),
-        F.first("safest_time").alias("_safe"))
-    chosen_hour = F.when(~F.col("_safe") | (F.col("_best.p") < 1.0), F.col("_best.h")).otherwise(F.lit(12))
-    pick = pick.select("message_id", chosen_hour.alias("hour"))
-    chosen = scored.join(pick, ["message_id", "hour"]).dropDuplicates(["message_id"])
-    if bundle.regressor is not None:
-        chosen = models.predict_risk(bundle.regressor, chosen)
-    else:
-        chosen = chosen.withColumn("predicted_risk", F.lit(None).cast("double"))
-    prof = risk.area_profile(tagged.select("area").where(F.col("area").isNotNull()).distinct(), stats)
-    live = risk.open_case_lookup(cases).select("area", F.col("case_title").alias("live_case_title"),
-                                               F.col("investigator_name").alias("live_investigator"))
-    p = F.col("probability_1")
-    result = chosen.join(prof, "area", "left").select(
-        "message_id", F.col("hour").alias("scored_hour"), p.alias("probability"),
-        risk.probability_tier(p).alias("probability_tier"),
-        risk.risk_score(p, F.col("severity"), F.col("hour"), F.col("historical_total"),
-                        F.col("predicted_risk")).alias("risk_score"),
-        risk.confidence(p).alias("confidence"), "trend_label",
-        risk.safety_score(p, F.col("historical_total")).alias("safety_score"),
-        risk.expected_incidents(p, F.col("monthly_average")).alias("expected_incidents"),
-        "severity", "predicted_risk")
-    drivers = [name.replace("_", " ") for name, _ in
-               sorted(models.feature_importances(bundle.classifier), key=lambda x: -x[1])[:2]]
-    out = tagged.join(result, "message_id", "left").join(prof, "area", "left").join(live, "area", "left")
-    level = risk.risk_level(F.col("risk_score"))
-    reasons = risk.explanation_reasons(F.col("scored_hour"), F.col("severity"), F.col("historical_total"),
-                                       F.col("trend_label"))
-    explanation = F.when(F.col("intent") == "risk_analysis", risk.explanation_text(
-        F.col("area"), level, F.col("risk_score"), reasons, F.col("probability"), F.col("predicted_risk"),
-        F.array(*[F.lit(d) for d in drivers])))
-    warnings = F.filter(F.array(
-        F.when(F.col("area_warned") & F.col("area").isNotNull(),
-               F.format_string("Read the place as %s from a close spelling.", F.col("area"))),
-        F.when((F.col("intent") == "top_crime") & F.col("_tagged_area").isNull(),
-               F.lit("No area named; showing the default area.")),
-        F.when((F.col("intent") == "risk_analysis") & F.col("category_warned"),
-               F.format_string("Incident type read as %s.", F.col("category"))),
-        F.when((F.col("intent") == "risk_analysis") & F.col("hour_warned") & ~F.col("safest_time"),
-               F.lit("No time named; using the hour the question was sent.")),
-    ), lambda w: w.isNotNull())
-    answered = F.col("intent").isin("risk_analysis", "top_crime")
-    return out.select(
-        "message_id", "intent", "area",
-        F.when(F.col("intent") == "risk_analysis", F.col("category")).alias("category"),
-        F.when(F.col("intent") == "risk_analysis", F.col("scored_hour")).alias("hour"),
-        F.when(F.col("intent") == "risk_analysis", F.col("month")).alias("month"),
-        "probability", "probability_tier", "risk_score", F.when(F.col("risk_score").isNotNull(), level)
-        .alias("risk_level"), "confidence", "trend_label", "safety_score", "expected_incidents",
-        F.when(answered, F.col("historical_total")).alias("historical_total"),
-        F.when(answered, F.coalesce(F.col("top_category"), F.when(F.col("intent") == "risk_analysis",
-                                                                   F.col("category")))).alias("top_category"),
-        F.when(F.col("intent") == "risk_analysis", F.col("live_case_title")).alias("live_case_title"),
-        F.when(F.col("intent") == "risk_analysis", F.col("live_investigator")).alias("live_investigator"),
-        explanation.alias("explanation"), warnings.alias("warnings"))
-
-
-def answer_messages_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    from wardlens.operators import text
 
-    bundle = ensure_bundle(spark, data_dir)
-    aliases = [(r.alias, r.area) for r in text.bounded_values(read_table(spark, data_dir, "area_aliases"),
-                                                                ["alias", "area"])]
-    return answer_messages(read_table(spark, data_dir, "chat_messages"), bundle,
-                           read_table(spark, data_dir, "crime_cases"), aliases)
+def message_facts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answers without the figures that only explain them."""
+    return answer_messages_job(spark, data_dir).drop("probability_tier", "confidence", "trend_label", "case_title",
+                                                     "investigator_name")
