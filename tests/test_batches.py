@@ -1,10 +1,14 @@
 """The ordered batch jobs give what a change-by-change replay gives, on the regular and odd data."""
 
+import os
+
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.replay import replay_account_requests, replay_case_changes
 from wardlens.operators import accounts, history, tables
+from wardlens.plans import tables as plans
 from wardlens.sources.tables import read_table
 
 
@@ -100,3 +104,28 @@ def test_no_plan_shows_a_key(spark, capsys):
     tables.rotate_details(spark.createDataFrame([], DETAILS), key(b"o"), key(b"n")).explain("extended")
     shown = capsys.readouterr().out
     assert "aes_encrypt" in shown and not any(form in shown for form in ("nnnn", "6E6E6E", "6e6e6e", "bm5u"))
+
+
+def test_a_second_run_applies_only_new_changes(spark, small_dir, scratch):
+    """Half of the requests arrive first; a run without new ones changes nothing, and the end is that of a single run."""
+    names = ("crime_cases", "case_details", "portal_users", "audit_log")
+    for name in names:
+        os.makedirs(f"{scratch}/in", exist_ok=True)
+        os.symlink(f"{small_dir}/{name}.parquet", f"{scratch}/in/{name}.parquet")
+    changes = read_table(spark, small_dir, "case_changes").checkpoint()
+    middle = changes.selectExpr("percentile(unix_micros(changed_at), 0.5)").first()[0]
+    early = F.unix_micros("changed_at") <= middle
+    changes.where(early).write.parquet(f"{scratch}/in/case_changes.parquet")
+
+    def run(state="state"):
+        return plans.apply_case_changes(spark, f"{scratch}/in", f"{scratch}/{state}", key())
+
+    first, again = run(), run()
+    assert len(plans.finished_batches(spark, f"{scratch}/state")) == 1
+    assert first.exceptAll(again).isEmpty() and again.exceptAll(first).isEmpty()
+    changes.where(~early).write.mode("append").parquet(f"{scratch}/in/case_changes.parquet")
+    later, at_once = run(), run("other")
+    assert later.exceptAll(at_once).isEmpty() and at_once.exceptAll(later).isEmpty()
+    done = plans.finished_batches(spark, f"{scratch}/state")
+    audit = spark.read.parquet(*[f"{path}/audit_log" for path in done])
+    assert audit.count() == audit.select("log_id").distinct().count() == changes.select("change_id").distinct().count()

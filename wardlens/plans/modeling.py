@@ -10,7 +10,6 @@ empty) and score whole tables in one pass.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +23,7 @@ from wardlens.plans.chat import EXAMPLE_HOUR_AS_OF, alias_pairs
 from wardlens.plans.training import clean_incidents, export_aggregates, feature_table, train_part
 from wardlens.session import work_path
 from wardlens.sources.metrics import metrics_report
-from wardlens.sources.tables import read_table
+from wardlens.sources.tables import read_table, table_stamp
 
 TUNING_ROWS = 40000
 EXAMPLE_AS_OF = dt.datetime(2025, 3, 1, 12, 0)
@@ -43,9 +42,8 @@ class LoadedStatistics(feat.FittedStatistics):
 
 
 def bundle_root(spark: SparkSession, data_dir: str) -> str:
-    """The bundle folder for models trained on ``data_dir`` under the shared folder."""
-    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return work_path(spark, "models", tag)
+    """The bundle folder, under the shared folder, for models trained on what ``data_dir`` holds now."""
+    return work_path(spark, "models", table_stamp(spark, data_dir, "incident_reports", "area_centroids"))
 
 
 def tuning_sample(train: DataFrame, size: int = TUNING_ROWS) -> DataFrame:

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.operators import access, accounts, history, tables
-from wardlens.session import work_path
-from wardlens.sources.tables import read_table, table_exists
+from wardlens.session import child_dirs, new_version, work_path
+from wardlens.sources.tables import read_table, table_exists, table_stamp
 from wardlens.streaming.lockouts import login_lockouts_batch
 
 #: Spark hides settings with "secret" in their name from its logs.
@@ -138,28 +138,48 @@ def insert_missing_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.insert_missing(_read(spark, data_dir, "portal_users"), _read(spark, data_dir, "account_requests"))
 
 
-def apply_case_changes(spark: SparkSession, data_dir: str, out_dir: str, applied_path: str | None = None,
-                       audit_path: str | None = None, key: bytes | None = None) -> DataFrame:
-    """Apply the change batch of ``data_dir`` and write the next snapshots under ``out_dir``.
-
-    ``applied_path`` holds change ids applied by earlier runs; the ids of this
-    batch are appended after the snapshots are written, so a restart or replay
-    applies nothing twice."""
-    applied = spark.read.parquet(applied_path) if applied_path and table_exists(spark, applied_path) else None
-    batch = tables.apply_case_changes(
-        _read(spark, data_dir, "crime_cases"), _read(spark, data_dir, "case_details"),
-        _read(spark, data_dir, "case_changes"), _read(spark, data_dir, "portal_users"),
-        details_key(spark, key), _read(spark, data_dir, "audit_log"), applied)
-    batch.details.write.parquet(f"{out_dir}/case_details")
-    batch.rejected.write.parquet(f"{out_dir}/rejected_changes")
-    batch.audit.write.mode("append").parquet(audit_path or f"{out_dir}/audit_log")
-    cases = _write(batch.cases, f"{out_dir}/crime_cases")
-    batch.applied_ids.write.mode("append").parquet(applied_path or f"{out_dir}/applied_change_ids")
+def finished_batches(spark: SparkSession, state_dir: str) -> list[str]:
+    """The folders of the batches applied so far, oldest first. A batch counts once its change ids are recorded."""
+    return sorted(path for path, _ in child_dirs(spark, state_dir) if table_exists(spark, f"{path}/applied_change_ids/_SUCCESS"))
+
+
+def apply_case_changes(spark: SparkSession, data_dir: str, state_dir: str, key: bytes | None = None) -> DataFrame:
+    """Bring the case tables up to date with the change requests in ``data_dir`` and return the case table.
+
+    Each run writes new tables, its audit rows and rejected changes, and last the ids it applied, to a new folder under
+    ``state_dir``. The next run starts from there and applies only requests that are not recorded yet, so a restart or
+    a replay applies none twice, and an unfinished folder counts for nothing."""
+    done = finished_batches(spark, state_dir)
+
+    def current(name: str) -> DataFrame:
+        return spark.read.parquet(f"{done[-1]}/{name}") if done else _read(spark, data_dir, name)
+
+    changes, applied, audit = _read(spark, data_dir, "case_changes"), None, _read(spark, data_dir, "audit_log")
+    if done:
+        applied = spark.read.parquet(*[f"{path}/applied_change_ids" for path in done])
+        if changes.join(applied, "change_id", "left_anti").isEmpty():
+            return current("crime_cases")
+        audit = audit.unionByName(spark.read.parquet(*[f"{path}/audit_log" for path in done]))
+    # Ids of deleted cases are not given out again, so new ones are numbered above every id seen so far.
+    numbered = _read(spark, data_dir, "crime_cases").select("case_id")
+    for path in done:
+        numbered = numbered.unionByName(spark.read.parquet(f"{path}/new_case_ids"))
+    batch = tables.apply_case_changes(current("crime_cases"), current("case_details"), changes,
+                                      _read(spark, data_dir, "portal_users"), details_key(spark, key), audit, applied,
+                                      numbered)
+    out = new_version(state_dir)
+    batch.details.write.parquet(f"{out}/case_details")
+    batch.rejected.write.parquet(f"{out}/rejected_changes")
+    batch.audit.write.parquet(f"{out}/audit_log")
+    batch.new_case_ids.write.parquet(f"{out}/new_case_ids")
+    cases = _write(batch.cases, f"{out}/crime_cases")
+    batch.applied_ids.write.parquet(f"{out}/applied_change_ids")
     return cases
 
 
 def apply_case_changes_job(spark: SparkSession, data_dir: str, key: bytes | None = None) -> DataFrame:
-    return apply_case_changes(spark, data_dir, work_path(spark, "apply_case_changes", fresh=True), key=key)
+    state = table_stamp(spark, data_dir, "crime_cases", "case_details", "portal_users")
+    return apply_case_changes(spark, data_dir, work_path(spark, "case_tables", state), key)
 
 
 def case_history_job(spark: SparkSession, data_dir: str) -> DataFrame:

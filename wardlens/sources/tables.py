@@ -7,6 +7,8 @@ an empty DataFrame where a job allows it.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,6 +28,17 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def table_stamp(spark: SparkSession, data_dir: str, *names: str) -> str:
+    """Identifies what the named tables of ``data_dir`` hold at present, by the size and time of their files."""
+    jvm, parts = spark.sparkContext._jvm, [data_dir.rstrip("/")]
+    for name in names:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if fs.exists(path):
+            parts += sorted(f"{f.getPath().getName()}:{f.getLen()}:{f.getModificationTime()}" for f in fs.listStatus(path))
+    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
+
+
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select the schema's columns by name and cast each to its type; absent columns become null."""
     present = set(df.columns)
