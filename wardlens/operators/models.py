@@ -71,14 +71,14 @@ SEARCH_SPACE = {
 }
 
 
-def candidates(space=SEARCH_SPACE, per_family: int = 4, seed: int = SEED) -> list[Candidate]:
-    """Up to ``per_family`` grid points per family, drawn with ``seed``."""
+def candidates(space=SEARCH_SPACE, per_family: int | None = 4, seed: int = SEED) -> list[Candidate]:
+    """Up to ``per_family`` grid points per family, drawn with ``seed``, or the whole grids."""
     rng = random.Random(seed)
     out = []
     for family, grid in space.items():
         keys = list(grid)
         points = [tuple(zip(keys, combo)) for combo in itertools.product(*(grid[k] for k in keys))]
-        if len(points) > per_family:
+        if per_family is not None and len(points) > per_family:
             points = rng.sample(points, per_family)
         out.extend(Candidate(family, p) for p in points)
     return out

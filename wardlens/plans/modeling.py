@@ -15,7 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.operators import answers, backtest, hotspots, models, risk, splits
+from wardlens.operators import answers, backtest, hotspots, models, risk, search, splits
 from wardlens.operators import features as feat
 from wardlens.operators.positions import with_positions
 from wardlens.plans.analytics import heatmap_cells_job
@@ -256,6 +256,35 @@ def area_month_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
                       .alias("expected_incidents"))
 
 
+def forecast_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the monthly forecast can be relied on, measured on the months after the training rows."""
+    stats = bundle_statistics(ensure_bundle(spark, data_dir))
+    means = stats.encoders.where("kind = 'area'").select(F.col("value").alias("area")).join(
+        stats.monthly_average, "area", "left").select(
+        "area", F.coalesce("monthly_average", F.lit(risk.DEFAULT_MONTHLY_MEAN)).alias("monthly_mean"))
+    return backtest.forecast_backtest(clean_incidents(spark, data_dir), train_part(spark, data_dir),
+                                      area_month_forecast_job(spark, data_dir), means)
+
+
+def model_search_budget_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """F1 and fitting time of every candidate of the full search, on every fold of all training rows."""
+    feats, _ = feature_table(spark, data_dir)
+    train = feats.where(F.col("split") == "train").withColumnRenamed("position", "rank").checkpoint()
+    models.require_two_classes(train)
+    grid = models.candidates(per_family=None)
+    trials = search.search(train, grid)
+    chosen = search.best(trials)
+    rows = []
+    for t in trials:
+        setting = dict(grid[t.candidate].params)
+        rows.append((t.candidate + 1, t.fold, grid[t.candidate].family, setting["trees"], setting["depth"],
+                     setting.get("min_split"), setting.get("rate"), t.train_rows, t.validate_rows, t.f1, t.seconds,
+                     t.candidate == chosen))
+    return spark.createDataFrame(
+        rows, "candidate int, fold int, family string, trees int, depth int, min_split int, rate double, "
+              "train_rows bigint, validate_rows bigint, f1 double, fit_seconds double, selected boolean")
+
+
 # ---- the map and messages ------------------------------------------------------------------------
 
 def map_risk_outlook_job(spark: SparkSession, data_dir: str, as_of: dt.datetime = OUTLOOK_FROM,
