@@ -55,8 +55,8 @@ def test_dashboard_adds_model_scores_when_a_record_exists(spark, sf_dir, scratch
     import json
 
     # A made-up metrics record for the test.
-    record = {"accuracy": 0.9108, "precision": 0.8351, "recall": 0.8929, "f1": 0.863, "roc_auc": 0.9734}
+    record = {"accuracy": 0.7512, "precision": 0.4049, "recall": 0.6251, "f1": 0.491, "roc_auc": 0.8003}
     spark.createDataFrame([(json.dumps(record),)], "value string").write.text(f"{scratch}/metrics")
     rows = A.dashboard_summary_job(spark, sf_dir, metrics_path=f"{scratch}/metrics").where("section = 'model'")
     got = {r.label: r.value for r in rows.collect()}
-    assert got == {"accuracy": 91.1, "precision": 83.5, "recall": 89.3, "f1": 86.3, "roc_auc": 97.3}
+    assert got == {"accuracy": 75.1, "precision": 40.5, "recall": 62.5, "f1": 49.1, "roc_auc": 80.0}

@@ -82,6 +82,17 @@ def test_bundle_round_trip_gives_same_probabilities(spark, sf_dir, scratch):
     assert joined.where((F.col("a") < 0) | (F.col("a") > 1)).count() == 0
 
 
+def test_risk_regressor_beats_the_training_mean(spark, sf_dir):
+    rows, _ = feature_table(spark, sf_dir)
+    rows = rows.checkpoint()
+    train, test = rows.where("split = 'train'"), rows.where("split = 'test'")
+    mean = train.agg(F.avg("risk_target")).first()[0]
+    scored = models.predict_risk(models.fit_regressor(train), test)
+    error, plain = scored.agg(F.avg(F.abs(F.col("risk_target") - F.col("predicted_risk"))),
+                              F.avg(F.abs(F.col("risk_target") - mean))).first()
+    assert error < plain
+
+
 def test_unfinished_version_is_not_current(spark, scratch):
     spark.range(1).select(F.lit("{}")).write.text(f"{scratch}/versions/v1/metrics")
     spark.range(1).write.parquet(f"{scratch}/versions/v2/classifier")

@@ -44,13 +44,13 @@ class Candidate:
     def estimator(self, weight_col: str | None = None):
         p = dict(self.params)
         common = dict(featuresCol="features", labelCol="label", seed=SEED)
+        # Deep forests: remembering each row's node saves a walk down every tree for each of its levels.
+        forest = dict(cacheNodeIds=True, checkpointInterval=-1, maxMemoryInMB=64, weightCol=weight_col, **common)
         if self.family == "random_forest":
             return RandomForestClassifier(numTrees=p["trees"], maxDepth=p["depth"],
-                                          minInstancesPerNode=self.min_rows,
-                                          weightCol=weight_col, **common)
+                                          minInstancesPerNode=self.min_rows, **forest)
         if self.family == "randomised_trees":
-            return RandomForestClassifier(numTrees=p["trees"], maxDepth=p["depth"], bootstrap=False,
-                                          weightCol=weight_col, **common)
+            return RandomForestClassifier(numTrees=p["trees"], maxDepth=p["depth"], bootstrap=False, **forest)
         return GBTClassifier(maxIter=p["trees"], maxDepth=p["depth"], stepSize=p["rate"], **common)
 
     @property
