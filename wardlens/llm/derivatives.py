@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_HIDDEN = re.compile(r"<!--.*?-->|<(script|style|noscript|template)\b.*?</\1\s*>", re.S | re.I)
+_HIDDEN_START = re.compile(r"<!--|<(script|style|noscript|template)\b", re.I)
 _BREAK = re.compile(r"<(?:/?(?:p|div|h[1-6]|li|ul|ol|table|tr|article|section|nav|header|footer|blockquote|pre|title)\b[^>]*"
                     r"|br\b[^>]*)>", re.I)
 _TAG = re.compile(r"<[!/?a-z][^>]*>", re.I)
@@ -37,9 +37,29 @@ def digest(data: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
+def without_hidden(page: str) -> str:
+    """``page`` with a space for every comment, script, style and template. One without an end stays as it is.
+
+    The page is read once from the left: where one kind has no end, no later start of that kind is looked up."""
+    parts, done, endless = [], 0, set()
+    for start in _HIDDEN_START.finditer(page):
+        kind = (start[1] or "").lower()
+        if start.start() < done or kind in endless:
+            continue
+        end = re.compile(rf"</{kind}\s*>" if kind else "-->", re.I).search(page, start.end())
+        if end is None:
+            endless.add(kind)
+            continue
+        parts += [page[done:start.start()], " "]
+        done = end.end()
+    return "".join([*parts, page[done:]])
+
+
 def plain_text(page: str) -> str:
     """The visible text of an HTML page, one line per block."""
-    text = html.unescape(_TAG.sub("", _BREAK.sub("\n", _HIDDEN.sub(" ", page))))
+    shown = without_hidden(page)
+    end = shown.rfind(">") + 1  # no tag ends after this, so none is looked for
+    text = html.unescape(_TAG.sub("", _BREAK.sub("\n", shown[:end])) + shown[end:])
     lines = (_SPACE.sub(" ", line).strip() for line in text.split("\n"))
     return "\n".join(line for line in lines if line)
 
@@ -54,7 +74,7 @@ def page_fields(page: str, source_type: str) -> str:
     fields = [("title", html.unescape(m[1])) for m in [_TITLE.search(page)] if m]
     fields += [("language", m[1]) for m in [_LANGUAGE.search(page)] if m]
     fields += [("source-content-type", source_type)]
-    fields += [("outlink", html.unescape(a or b or c)) for a, b, c in _LINK.findall(_HIDDEN.sub(" ", page))]
+    fields += [("outlink", html.unescape(a or b or c)) for a, b, c in _LINK.findall(without_hidden(page))]
     return "".join(f"{name}: {_flat(value)}\r\n" for name, value in fields)
 
 
