@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
+from wardlens.functions.time import incident_hour
 from wardlens.operators import splits
 from wardlens.plans import training as J
 from wardlens.plans import training_sql as Q
@@ -82,3 +83,18 @@ def test_training_rows_equal_the_train_split(spark, request, folder):
     by_days = splits.training_rows(clean)
     assert by_sort.count() == by_days.count()
     assert by_sort.exceptAll(by_days).count() == 0
+
+
+def test_split_is_read_by_column(spark, sf_dir, capsys):
+    J.training_base(spark, sf_dir).select("position", "area").explain()
+    plan = capsys.readouterr().out
+    assert "FileScan parquet" in plan and "premises" not in plan
+
+
+def test_incident_time_is_parsed_once(spark, capsys):
+    times = spark.createDataFrame([(t,) for t in ("21:30", " 930 ", "0030", "-0.5", "1e3", "noon", "", None, "7.9", "99999999999999999999")],
+                                  "t string")
+    hours = times.select(incident_hour("t").alias("hour"))
+    assert [r.hour for r in hours.collect()] == [21, 9, 23, 0, 12, 12, 12, 12, 7, 23]
+    hours.explain()
+    assert capsys.readouterr().out.count("regexp_replace") == 1
