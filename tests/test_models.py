@@ -97,3 +97,10 @@ def test_unfinished_version_is_not_current(spark, scratch):
     spark.range(1).select(F.lit("{}")).write.text(f"{scratch}/versions/v1/metrics")
     spark.range(1).write.parquet(f"{scratch}/versions/v2/classifier")
     assert models.current_bundle(spark, scratch).endswith("versions/v1")
+
+
+def test_fit_input_counts_equal_rows_together(spark):
+    columns = ", ".join(f"{c} double" for c in feat.FEATURES)
+    rows = [(1, 60, 4, *[1.0] * 11)] * 5 + [(0, 20, 1, *[2.0] * 11)]
+    got = models.fit_input(spark.createDataFrame(rows, f"label int, risk_target int, density long, {columns}"))
+    assert sorted((r.label, r.rows, r.slot_weight) for r in got.collect()) == [(0, 1.0, 1.0), (1, 5.0, 0.25)]
