@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from wardlens.functions.time import incident_hour
-from wardlens.operators import splits
+from wardlens.operators import features, splits
 from wardlens.plans import training as J
 from wardlens.plans import training_sql as Q
 
@@ -98,3 +98,13 @@ def test_incident_time_is_parsed_once(spark, capsys):
     assert [r.hour for r in hours.collect()] == [21, 9, 23, 0, 12, 12, 12, 12, 7, 23]
     hours.explain()
     assert capsys.readouterr().out.count("regexp_replace") == 1
+
+
+def test_small_statistics_are_joined_without_moving_the_incidents(spark):
+    rows = [(i, "train" if i < 8 else "test", f"area {i % 2}", "Theft", 2024, 1 + i % 3, 9, 2) for i in range(10)]
+    base = spark.createDataFrame(rows, "case_id long, split string, area string, category string, year int, month int, "
+                                       "hour int, day_of_week int").checkpoint()
+    gazetteer = spark.createDataFrame([("area 0", 31.5, 74.3)], "area string, lat double, lng double").checkpoint()
+    got = features.training_features(features.density_label(base), gazetteer)
+    assert "SortMergeJoin" not in got._jdf.queryExecution().executedPlan().toString()
+    assert got.count() == 10
