@@ -173,3 +173,14 @@ def test_other_licences_and_denials_are_not_taken_for_a_known_one(spark):
     docs = spark.createDataFrame([*enumerate(notices), *[(i, sentence(rnd, 30)) for i in range(50, 90)]], SCHEMA)
     found = licenses.find_licenses(docs, licenses.train(docs)).where("confirmed").collect()
     assert {r.doc_id: r.family for r in found} == {i: f for i, f in enumerate(notices.values()) if f}
+
+
+def test_licence_classifier_learns_from_every_document(spark):
+    """A made-up sentence with words of a licence, which only the last of many documents have, is no notice."""
+    rnd = random.Random(9)
+    rows = [(i, sentence(rnd, 12)) for i in range(2500)]
+    told = "the gnu general public zoo is free to redistribute under terms published by the foundation"
+    rows += [(i, f"{sentence(rnd, 2)} {told}") for i in range(5000, 5300)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    found = licenses.find_licenses(docs, licenses.train(docs))
+    assert found.where("family <> 'unknown'").count() <= 0.005 * len(rows)  # the false alarms that training allows
