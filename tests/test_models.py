@@ -104,3 +104,22 @@ def test_fit_input_counts_equal_rows_together(spark):
     rows = [(1, 60, 4, *[1.0] * 11)] * 5 + [(0, 20, 1, *[2.0] * 11)]
     got = models.fit_input(spark.createDataFrame(rows, f"label int, risk_target int, density long, {columns}"))
     assert sorted((r.label, r.rows, r.slot_weight) for r in got.collect()) == [(0, 1.0, 1.0), (1, 5.0, 0.25)]
+
+
+def test_a_forest_is_fitted_as_smaller_ones_on_all_rows(spark):
+    rows = spark.range(400).select((F.col("id") % 2).cast("int").alias("label"), F.lit(1).alias("density"),
+                                   F.lit(0).alias("risk_target"), *[(F.col("id") % 40 + i).cast("double").alias(c)
+                                                                    for i, c in enumerate(feat.FEATURES)])
+    forest = models.Candidate("random_forest", (("trees", 7), ("depth", 6), ("min_split", 2)))
+    fitted = models.fit_classifier(rows, forest)
+    parts = fitted.stages[1:]
+    assert len(parts) == models.cores_beside_regressor(spark) > 1 and sum(m.getNumTrees for m in parts) == 7
+    scored = models.probability_of_one(fitted, rows)
+    assert scored.columns == [*rows.columns, "probability_1"]
+    # The probability is the mean over all trees, however they are divided among the parts.
+    vectors = models.assembler().transform(models.model_input(rows)).select("features").distinct().collect()
+    trees = [t for m in parts for t in m.trees]
+    want = sorted(sum(t.predictProbability(v.features)[1] for t in trees) / 7 for v in vectors)
+    got = sorted(r[0] for r in scored.select(*feat.FEATURES, "probability_1").distinct().select("probability_1").collect())
+    assert got == pytest.approx(want)
+    assert sum(w for _, w in models.feature_importances(fitted)) == pytest.approx(1)
